@@ -15,7 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -38,9 +37,12 @@ def build_session(master: str = "local[*]", app_name: str = "matchday",
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime settings the jobs need on an existing session."""
+    """Set the runtime settings the jobs need on an existing session.
+
+    Writers state their partition overwrite mode themselves, so the session
+    default is left alone.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def shared_dir(spark: SparkSession) -> str:

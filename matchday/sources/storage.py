@@ -15,6 +15,7 @@ restarted run uses the log to tell finished partitions from partial ones.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ def write_snapshot(df: DataFrame, path: str) -> None:
         return
     if not isinstance(df, DataFrame):
         raise TypeError(f"expected a DataFrame, got {type(df).__name__}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def commits_path(path: str) -> str:
@@ -121,13 +122,34 @@ def quoted(table: str) -> str:
 
 def publish_table(df: DataFrame, table: str, location: str | None = None,
                   partition_by: str | None = "gameweek") -> None:
-    """Truncate and load a catalog table with ``df``; raises if the load fails."""
+    """Truncate and load a catalog table with ``df``; raises if the load fails.
+
+    The overwrite is static: every old row goes, whatever partitions the
+    new rows fall into.
+    """
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if location:
         writer = writer.option("path", location)
-    writer.saveAsTable(quoted(table))
+    with overwrite_mode(df.sparkSession, "static"):
+        writer.saveAsTable(quoted(table))
+
+
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Use ``mode`` as the session's partition overwrite mode inside the block.
+
+    Catalog-table writes take the mode from the session; a writer option
+    would be stored with the table and silently apply to later writes.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
 
 
 def replace_table_gameweeks(spark: SparkSession, rows: DataFrame, table: str,
@@ -146,8 +168,8 @@ def replace_table_gameweeks(spark: SparkSession, rows: DataFrame, table: str,
     aligned = scoped.select(*[F.col(c).cast(target.schema[c].dataType) if c in rows.columns
                               else F.lit(None).cast(target.schema[c].dataType).alias(c)
                               for c in columns])
-    (aligned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .insertInto(quoted(table)))
+    with overwrite_mode(spark, "dynamic"):
+        aligned.write.mode("overwrite").insertInto(quoted(table))
     present = {r.gameweek for r in scoped.select("gameweek").distinct().collect()}
     data_columns = ", ".join(f"`{c}`" for c in columns if c != "gameweek")
     for g in sorted(set(int(x) for x in gameweeks) - present):
