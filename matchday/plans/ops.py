@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_shape import with_reason
-from ..operators.validation import current_responses_of, latest_per_key
-from ..session import fresh_dir, shared_dir
+from ..operators.validation import current_responses_of
+from ..session import fresh_dir
 from ..sources import landing, storage
 from . import season
 
@@ -32,18 +32,7 @@ def merge_replies(spark: SparkSession, path: str, replies: DataFrame, feed: str)
     Only the (feed, gameweek) partitions the batch touches are rewritten.
     """
     batch = current_responses_of(with_reason(landing.spread(replies), feed)).select(*STORE_COLUMNS)
-    existing = read_store(spark, path)
-    if existing is not None:
-        touched = batch.select("feed", "gameweek").distinct()
-        same = existing.join(F.broadcast(touched), [existing.feed == touched.feed,
-                                                    existing.gameweek.eqNullSafe(touched.gameweek)],
-                             "left_semi")
-        batch = same.unionByName(batch)
-    merged = latest_per_key(batch, ["feed", "gameweek", "manager_id"]).select(*STORE_COLUMNS)
-    shared_dir(spark)
-    frozen = merged.checkpoint(eager=True)
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed", "gameweek").parquet(path))
+    storage.merge_latest(batch, path, ["feed", "gameweek", "manager_id"], ["feed", "gameweek"])
 
 
 def current_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,3 +175,52 @@ def replace_table_gameweeks(spark: SparkSession, rows: DataFrame, table: str,
     for g in sorted(set(int(x) for x in gameweeks) - present):
         spark.sql(f"INSERT OVERWRITE TABLE {quoted(table)} PARTITION (gameweek = {g}) "
                   f"SELECT {data_columns} FROM {quoted(table)} WHERE false")
+
+
+def read_typed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a stored table with the columns and types of ``like``."""
+    stored = spark.read.parquet(path)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+
+
+def merge_latest(rows: DataFrame, path: str, keys: list[str], partition_by: list[str],
+                 order: list[str] | None = None) -> None:
+    """Upsert ``rows`` into a stored table, keeping per key the greatest ``order``.
+
+    Only partitions that ``rows`` touch are read and rewritten.  The merged
+    rows are checkpointed in the shared folder before the overwrite, so the
+    write never reads the files it replaces.  Because the greatest order
+    wins, merging batches in any order, or the same batch again, gives the
+    same table.
+    """
+    from ..operators.validation import latest_per_key
+    from ..session import shared_dir
+
+    spark = rows.sparkSession
+    order = order or ["fetched_at", "response_id"]
+    if path_exists(spark, path):
+        existing = read_typed(spark, path, rows)
+        touched = F.broadcast(rows.select(*[F.col(c).alias(f"__{c}") for c in partition_by]).distinct())
+        same = None
+        for c in partition_by:
+            cond = existing[c].eqNullSafe(touched[f"__{c}"])
+            same = cond if same is None else same & cond
+        rows = existing.join(touched, same, "left_semi").unionByName(rows)
+    merged = latest_per_key(rows, keys, F.struct(*order))
+    shared_dir(spark)
+    frozen = merged.checkpoint(eager=True)
+    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
+    """Append the rows whose key is not stored yet (exactly once under replays)."""
+    from ..session import shared_dir
+
+    spark = rows.sparkSession
+    fresh = rows.dropDuplicates(keys)
+    if path_exists(spark, path):
+        stored = read_typed(spark, path, rows).select(*keys)
+        fresh = fresh.join(stored, keys, "left_anti")
+    shared_dir(spark)
+    fresh.checkpoint(eager=True).write.mode("append").partitionBy(*partition_by).parquet(path)
