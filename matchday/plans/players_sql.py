@@ -238,3 +238,74 @@ WITH usable AS (
 )
 SELECT * FROM moved WHERE old_event IS NOT NULL AND old_event <> new_event
 """
+
+BOOTSTRAP_PLAYERS_SQL = "WITH" + SNAPSHOTS + """
+SELECT response_id, fetched_at, CAST(p->>'$.id' AS BIGINT) AS id,
+       p->>'$.first_name' AS first_name, p->>'$.second_name' AS second_name,
+       (p->>'$.first_name') || ' ' || (p->>'$.second_name') AS full_name,
+       CAST(p->>'$.team' AS INTEGER) AS team_id, CAST(p->>'$.element_type' AS INTEGER) AS position,
+       CAST(p->>'$.now_cost' AS INTEGER) AS now_cost, p->>'$.status' AS status, p->>'$.news' AS news,
+       TRY_CAST(NULLIF(p->>'$.selected_by_percent', '') AS DOUBLE) AS selected_by_percent
+FROM (SELECT response_id, fetched_at, unnest(json_extract(body, '$.elements[*]')) AS p FROM boot_usable)
+"""
+
+GAMEWEEK_CALENDAR_SQL = "WITH" + SNAPSHOTS + """
+SELECT CAST(e->>'$.id' AS INTEGER) AS gameweek, CAST(e->>'$.deadline_time' AS TIMESTAMPTZ) AS deadline,
+       CAST(e->>'$.finished' AS BOOLEAN) AS finished, CAST(e->>'$.is_current' AS BOOLEAN) AS is_current,
+       CAST(e->>'$.is_next' AS BOOLEAN) AS is_next
+FROM (SELECT unnest(json_extract(body, '$.events[*]')) AS e FROM boot_current)
+"""
+
+SQUAD_FIXTURE_OUTLOOK_SQL = "WITH" + SNAPSHOTS + """
+, side AS (
+  SELECT event, team_h AS team_id, team_h_difficulty AS d FROM fixtures
+  UNION ALL SELECT event, team_a, team_a_difficulty FROM fixtures
+), diff AS (
+  SELECT t.team_id, CAST(COALESCE(sum(s.d), 0) AS BIGINT) AS difficulty
+  FROM teams t LEFT JOIN side s ON s.team_id = t.team_id AND s.event BETWEEN 31 AND 35
+  GROUP BY t.team_id
+)
+SELECT k.id AS player_id, k.my_team_position, p.team_id,
+       (SELECT opponents FROM opponents o WHERE o.team_id = p.team_id AND o.event = 31) AS team_to_play_1,
+       (SELECT opponents FROM opponents o WHERE o.team_id = p.team_id AND o.event = 32) AS team_to_play_2,
+       (SELECT opponents FROM opponents o WHERE o.team_id = p.team_id AND o.event = 33) AS team_to_play_3,
+       (SELECT opponents FROM opponents o WHERE o.team_id = p.team_id AND o.event = 34) AS team_to_play_4,
+       (SELECT opponents FROM opponents o WHERE o.team_id = p.team_id AND o.event = 35) AS team_to_play_5,
+       d.difficulty
+FROM squad_picks k LEFT JOIN player_info p ON p.id = k.id LEFT JOIN diff d ON d.team_id = p.team_id
+WHERE k.manager_id = 27182 AND k.gameweek = 30
+"""
+
+GW_SUMMARY_AS_OF_SQL = "WITH" + SNAPSHOTS + """
+, calendar AS (
+  SELECT CAST(e->>'$.id' AS INTEGER) AS gameweek, CAST(e->>'$.deadline_time' AS TIMESTAMPTZ) AS deadline
+  FROM (SELECT unnest(json_extract(body, '$.events[*]')) AS e FROM boot_current)
+), weeks AS (SELECT CAST(unnest(range(1, 39)) AS INTEGER) AS gameweek),
+chosen AS (
+  SELECT w.gameweek,
+         COALESCE(CASE WHEN w.gameweek < 38 THEN
+                    (SELECT arg_max(s.response_id, s.seq) FROM snap s JOIN calendar c
+                     ON c.gameweek = w.gameweek + 1 WHERE s.fetched_at < c.deadline) END,
+                  (SELECT response_id FROM boot_current)) AS response_id
+  FROM weeks w
+), placed AS (
+  SELECT c.gameweek, CAST(p->>'$.id' AS BIGINT) AS id, CAST(p->>'$.team' AS INTEGER) AS team_id, s.body
+  FROM chosen c JOIN snap s ON s.response_id = c.response_id,
+       LATERAL (SELECT unnest(json_extract(s.body, '$.elements[*]')) AS p)
+), named AS (
+  SELECT pl.gameweek, pl.id, pl.team_id,
+         (SELECT t->>'$.name' FROM (SELECT unnest(json_extract(pl.body, '$.teams[*]')) AS t)
+          WHERE CAST(t->>'$.id' AS INTEGER) = pl.team_id LIMIT 1) AS team_name
+  FROM placed pl
+)
+SELECT s.id, s.gameweek, s.total_points, n.team_id, n.team_name,
+       o1.opponents AS team_to_play_1, o2.opponents AS team_to_play_2, o3.opponents AS team_to_play_3,
+       o4.opponents AS team_to_play_4, o5.opponents AS team_to_play_5
+FROM live_stats s
+LEFT JOIN named n ON n.gameweek = s.gameweek AND n.id = s.id
+LEFT JOIN opponents o1 ON o1.team_id = n.team_id AND o1.event = s.gameweek + 1 AND o1.event <= 38
+LEFT JOIN opponents o2 ON o2.team_id = n.team_id AND o2.event = s.gameweek + 2 AND o2.event <= 38
+LEFT JOIN opponents o3 ON o3.team_id = n.team_id AND o3.event = s.gameweek + 3 AND o3.event <= 38
+LEFT JOIN opponents o4 ON o4.team_id = n.team_id AND o4.event = s.gameweek + 4 AND o4.event <= 38
+LEFT JOIN opponents o5 ON o5.team_id = n.team_id AND o5.event = s.gameweek + 5 AND o5.event <= 38
+"""

@@ -216,3 +216,89 @@ SELECT gameweek, count(DISTINCT response_id) AS polls,
   min(fetched_at) AS first_poll, max(fetched_at) AS last_poll
 FROM pick_responses WHERE manager_id = 27182 GROUP BY gameweek
 """
+
+MINI_LEAGUE_STANDINGS_SQL = "WITH" + SCORES + """
+, members AS (
+  SELECT DISTINCT manager_id FROM tracked_managers WHERE removed_at IS NULL
+), names AS (
+  SELECT manager_id, arg_max(entry_name, added_at) AS entry_name FROM tracked_managers GROUP BY manager_id
+), grid AS (
+  SELECT m.manager_id, CAST(g.gameweek AS INTEGER) AS gameweek
+  FROM members m, (SELECT unnest(range(1, 31)) AS gameweek) g
+), cum AS (
+  SELECT g.manager_id, g.gameweek,
+         CAST(COALESCE((SELECT sum(p.net_points) FROM points p WHERE p.manager_id = g.manager_id
+                        AND p.gameweek <= g.gameweek), 0) AS BIGINT) AS cumulative_points
+  FROM grid g
+)
+SELECT c.manager_id, c.gameweek, n.entry_name, c.cumulative_points,
+       CAST(1 + (SELECT count(*) FROM cum d WHERE d.gameweek = c.gameweek
+                 AND d.cumulative_points > c.cumulative_points) AS BIGINT) AS league_rank
+FROM cum c LEFT JOIN names n ON n.manager_id = c.manager_id
+"""
+
+TRANSFER_TRENDS_SQL = "WITH" + SCORES + """
+, sets AS (
+  SELECT manager_id, gameweek, list_distinct(list(id)) AS ids FROM squad_picks GROUP BY manager_id, gameweek
+), moves AS (
+  SELECT c.gameweek, c.manager_id, unnest(list_filter(c.ids, lambda x: NOT list_contains(p.ids, x))) AS player_id, 1 AS is_in
+  FROM sets c JOIN sets p ON p.manager_id = c.manager_id AND p.gameweek = c.gameweek - 1
+  UNION ALL
+  SELECT c.gameweek, c.manager_id, unnest(list_filter(p.ids, lambda x: NOT list_contains(c.ids, x))), 0
+  FROM sets c JOIN sets p ON p.manager_id = c.manager_id AND p.gameweek = c.gameweek - 1
+)
+SELECT gameweek, player_id,
+       count(DISTINCT manager_id) FILTER (WHERE is_in = 1) AS transfers_in,
+       count(DISTINCT manager_id) FILTER (WHERE is_in = 0) AS transfers_out,
+       count(DISTINCT manager_id) FILTER (WHERE is_in = 1)
+         - count(DISTINCT manager_id) FILTER (WHERE is_in = 0) AS net
+FROM moves GROUP BY gameweek, player_id
+"""
+
+OWNERSHIP_BY_REGION_SQL = "WITH" + SCORES + """
+, latest AS (
+  SELECT manager_id, max(added_at) AS added_at FROM tracked_managers GROUP BY manager_id
+), regions AS (
+  SELECT t.manager_id, min(t.region) AS region
+  FROM tracked_managers t JOIN latest l ON l.manager_id = t.manager_id AND l.added_at = t.added_at
+  GROUP BY t.manager_id HAVING min(t.region) IS NOT NULL
+), owned AS (
+  SELECT DISTINCT k.manager_id, k.gameweek, k.id, r.region
+  FROM squad_picks k JOIN regions r ON r.manager_id = k.manager_id
+), totals AS (
+  SELECT region, gameweek, count(DISTINCT manager_id) AS squads FROM owned GROUP BY ALL
+), counts AS (
+  SELECT region, gameweek, id AS player_id, count(*) AS owners FROM owned GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY region, gameweek ORDER BY owners DESC, player_id) AS rank
+  FROM counts
+)
+SELECT r.region, r.gameweek, CAST(r.rank AS INTEGER) AS rank, r.player_id, r.owners,
+       100.0 * r.owners / t.squads AS ownership_pct
+FROM ranked r JOIN totals t USING (region, gameweek) WHERE r.rank <= 5
+"""
+
+SQUAD_SUMMARY_SQL = "WITH" + SCORES + """
+, grid AS (
+  SELECT DISTINCT o.event - k.k AS gameweek, o.team_id
+  FROM opponents o, (SELECT unnest(range(1, 6)) AS k) k WHERE o.event <= 38 AND o.event - k.k >= 1
+), wide AS (
+  SELECT g.gameweek, g.team_id,
+         o1.opponents AS team_to_play_1, o2.opponents AS team_to_play_2, o3.opponents AS team_to_play_3,
+         o4.opponents AS team_to_play_4, o5.opponents AS team_to_play_5
+  FROM grid g
+  LEFT JOIN opponents o1 ON o1.team_id = g.team_id AND o1.event = g.gameweek + 1 AND o1.event <= 38
+  LEFT JOIN opponents o2 ON o2.team_id = g.team_id AND o2.event = g.gameweek + 2 AND o2.event <= 38
+  LEFT JOIN opponents o3 ON o3.team_id = g.team_id AND o3.event = g.gameweek + 3 AND o3.event <= 38
+  LEFT JOIN opponents o4 ON o4.team_id = g.team_id AND o4.event = g.gameweek + 4 AND o4.event <= 38
+  LEFT JOIN opponents o5 ON o5.team_id = g.team_id AND o5.event = g.gameweek + 5 AND o5.event <= 38
+)
+SELECT k.manager_id, k.gameweek, k.id AS player_id, k.my_team_position, k.multiplier, k.is_captain,
+       k.is_vice_captain, l.total_points, l.minutes, p.full_name, p.team_id, p.team_name,
+       w.team_to_play_1, w.team_to_play_2, w.team_to_play_3, w.team_to_play_4, w.team_to_play_5
+FROM squad_picks k
+LEFT JOIN live_stats l ON l.gameweek = k.gameweek AND l.id = k.id
+LEFT JOIN player_info p ON p.id = k.id
+LEFT JOIN wide w ON w.gameweek = k.gameweek AND w.team_id = p.team_id
+WHERE k.gameweek BETWEEN 1 AND 30
+"""

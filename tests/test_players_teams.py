@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchday.plans import players, players_sql, teams
+from matchday.plans import feeds, players, players_sql, teams
 from compare import assert_same, duckdb_result
 
 CASES = [
@@ -76,3 +76,15 @@ def test_dream_team_is_best_legal_eleven(spark, sf_small):
                 best = total if best is None else max(best, total)
         expected[int(g)] = best
     assert got == expected
+
+MORE = [
+    ("bootstrap_players", feeds.bootstrap_players, players_sql.BOOTSTRAP_PLAYERS_SQL),
+    ("gameweek_calendar", feeds.gameweek_calendar, players_sql.GAMEWEEK_CALENDAR_SQL),
+    ("squad_fixture_outlook", teams.squad_fixture_outlook, players_sql.SQUAD_FIXTURE_OUTLOOK_SQL),
+    ("gw_summary_as_of", players.gw_summary_as_of, players_sql.GW_SUMMARY_AS_OF_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_match_reference_sql(spark, sf_small, name, job, sql):
+    assert_same(job(spark, sf_small), sf_small, sql)

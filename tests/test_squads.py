@@ -31,3 +31,15 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf_small, name, job, sql):
     assert_same(job(spark, sf_small), sf_small, sql)
+
+MORE = [
+    ("mini_league_standings", squads.mini_league_standings, squads_sql.MINI_LEAGUE_STANDINGS_SQL),
+    ("transfer_trends", squads.transfer_trends, squads_sql.TRANSFER_TRENDS_SQL),
+    ("ownership_by_region", squads.ownership_by_region, squads_sql.OWNERSHIP_BY_REGION_SQL),
+    ("squad_summary", squads.squad_summary, squads_sql.SQUAD_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_match_reference_sql(spark, sf_small, name, job, sql):
+    assert_same(job(spark, sf_small), sf_small, sql)
