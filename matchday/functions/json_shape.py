@@ -48,20 +48,38 @@ def shape_ok(feed: str, variant: Column) -> Column:
     raise ValueError(f"unknown feed {feed!r}")
 
 
+def _shape_ok_once(feed: str, body: Column) -> Column:
+    """True when the body is JSON of the feed's shape, parsing it at most once."""
+    if feed == "picks":
+        return body.rlike(r"^\s*\{") & parsed(body).isNotNull()
+    if feed == "fixtures":
+        return body.rlike(r"^\s*\[") & parsed(body).isNotNull()
+    if feed == "live":
+        return F.try_variant_get(parsed(body), "$.elements", "array<variant>").isNotNull()
+    if feed == "bootstrap":
+        both = F.try_variant_get(parsed(body), "$",
+                                 "struct<elements: array<variant>, teams: array<variant>>")
+        # One reference to the parsed body: the lambda reads both fields.
+        return F.coalesce(F.transform(F.array(both), lambda b: b.elements.isNotNull()
+                                      & b.teams.isNotNull())[0], F.lit(False))
+    raise ValueError(f"unknown feed {feed!r}")
+
+
 def with_reason(responses: DataFrame, feed: str) -> DataFrame:
     """Add ``reason`` (null when usable) and ``usable`` to one feed's replies.
 
     The reason is the first problem found: ``status`` (not 200),
     ``not_json`` (null or not valid JSON) or ``shape`` (JSON of the wrong
-    shape).  The body is parsed once per row.
+    shape).  A usable reply is parsed once; the parse is repeated only to
+    tell ``not_json`` from ``shape`` for rejected replies.  For objects and
+    arrays the top-level kind of valid JSON is its first non-blank
+    character, so those feeds need no schema walk.
     """
-    v = "__variant"
+    body = F.col("body")
     status_bad = F.coalesce(F.col("status") != 200, F.lit(True))
-    return (responses
-            .withColumn(v, F.when(~status_bad, parsed("body")))
-            .withColumn("reason",
-                        F.when(status_bad, F.lit("status"))
-                        .when(F.col(v).isNull(), F.lit("not_json"))
-                        .when(~shape_ok(feed, F.col(v)), F.lit("shape")))
-            .withColumn("usable", F.col("reason").isNull())
-            .drop(v))
+    reason = (F.when(status_bad, F.lit("status"))
+              .when(F.coalesce(_shape_ok_once(feed, body), F.lit(False)), F.lit(None).cast("string"))
+              .when(parsed(body).isNull(), F.lit("not_json"))
+              .otherwise(F.lit("shape")))
+    return (responses.withColumn("reason", reason)
+            .withColumn("usable", F.col("reason").isNull()))

@@ -171,16 +171,72 @@ def stats_key_profile(elements: DataFrame) -> DataFrame:
             .drop("kinds"))
 
 
-def discover_stats_schema(elements: DataFrame) -> list[tuple[str, str]]:
-    """The ordered (key, Spark type) list of the ``stats`` objects.
-
-    This runs one small aggregation; its result is one row per distinct key.
+def discover_stats_schema(replies: DataFrame) -> list[tuple[str, str]]:
+    """The ordered (key, Spark type) list of the ``stats`` objects of live replies.
+
+    One aggregation merges the variant schemas of every element's ``stats``
+    and collects each reply's key order (from its first element); only the
+    merged schema and one key list per gameweek reach the driver.  Keys are
+    ordered by their place in the latest gameweek listing them; keys never
+    listed first come last, by name.
     """
-    rows = (stats_key_profile(elements)
-            .select("stat_key", "value_kind", "key_order", "last_gameweek")
-            .collect())
-    rows = sorted(rows, key=lambda r: (r.key_order, -r.last_gameweek, r.stat_key))
-    return [(r.stat_key, _spark_type(r.stat_key, r.value_kind)) for r in rows]
+    elements = replies.select(
+        "gameweek", "body",
+        F.explode(F.try_variant_get(F.parse_json("body"), "$.elements", "array<variant>")).alias("e"))
+    merged = elements.agg(F.schema_of_variant_agg(F.try_variant_get("e", "$.stats", "variant"))
+                          .alias("schema")).first()
+    orders = (replies.select("gameweek", F.json_object_keys(
+        F.get_json_object("body", "$.elements[0].stats")).alias("keys"))
+        .where(F.col("keys").isNotNull()).collect())
+    fields = object_fields(merged.schema) if merged and merged.schema else []
+    place: dict[str, tuple[int, int]] = {}
+    for row in sorted(orders, key=lambda r: r.gameweek):
+        for i, key in enumerate(row.keys):
+            place[key] = (i, -row.gameweek)
+    kinds = {name: _kind_of_type(t) for name, t in fields}
+    ordered = sorted(kinds, key=lambda k: (k not in place, place.get(k, (0, 0)), k))
+    return [(k, _spark_type(k, kinds[k])) for k in ordered]
+
+
+def object_fields(type_string: str) -> list[tuple[str, str]]:
+    """Top-level (field, type) pairs of a variant schema string ``OBJECT<a: T, ...>``."""
+    if not type_string.startswith("OBJECT<"):
+        return []
+    inner = type_string[len("OBJECT<"):-1]
+    parts, depth, current, quoted = [], 0, [], False
+    for ch in inner:
+        if ch == "`":
+            quoted = not quoted
+        elif not quoted and ch in "<(":
+            depth += 1
+        elif not quoted and ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0 and not quoted:
+            parts.append("".join(current))
+            current = []
+        else:
+            current.append(ch)
+    if current:
+        parts.append("".join(current))
+    fields = []
+    for part in parts:
+        name, _, kind = part.strip().partition(": ")
+        fields.append((name.strip("`").replace("``", "`"), kind.strip()))
+    return fields
+
+
+def _kind_of_type(type_string: str) -> str:
+    if type_string == "BIGINT":
+        return "integer"
+    if type_string == "STRING":
+        return "string"
+    if type_string == "BOOLEAN":
+        return "boolean"
+    if type_string.startswith("DECIMAL") or type_string in ("DOUBLE", "FLOAT"):
+        return "decimal"
+    if type_string == "VOID":
+        return "null"
+    return "mixed"
 
 
 def _spark_type(key: str, kind: str) -> str:
@@ -222,10 +278,10 @@ def live_stats(spark: SparkSession, data_dir: str,
     The statistics columns are discovered unless ``schema`` is given; a
     key missing in some rows or gameweeks is null there.
     """
-    elements = live_elements(current_live(spark, data_dir, gameweeks=gameweeks))
+    replies = current_live(spark, data_dir, gameweeks=gameweeks)
     if schema is None:
-        schema = discover_stats_schema(elements)
-    return typed_stats(elements, schema, reserved)
+        schema = discover_stats_schema(replies)
+    return typed_stats(live_elements(replies), schema, reserved)
 
 
 # ----------------------------------------------------------------- fixtures
