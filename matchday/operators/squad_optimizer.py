@@ -1,0 +1,152 @@
+"""The best squad in hindsight: most points within budget, position and team limits.
+
+A squad has a fixed number of players per position, a budget on summed cost
+and at most a few players per team.  Without the team limit the problem
+splits by position: a count-and-cost knapsack per position, merged by a
+max-plus convolution over cost.  The team limit is restored by branch and
+bound: a relaxed optimum with an over-full team branches on one of that
+team's players (excluded, or forced in), best bound first, until the best
+feasible squad is proven optimal.  Costs are small integers (tenths of a
+million), so the knapsacks are exact.
+"""
+
+from __future__ import annotations
+
+import heapq
+
+import numpy as np
+import pandas as pd
+
+NEG = -(10 ** 12)
+
+
+def _position_table(costs: np.ndarray, points: np.ndarray, quota: int, budget: int):
+    """dp[k][c]: best points of exactly k players costing exactly c; and the take masks."""
+    dp = np.full((quota + 1, budget + 1), NEG, dtype=np.int64)
+    dp[0, 0] = 0
+    takes = []
+    for cost, pts in zip(costs, points):
+        take = np.zeros((quota + 1, budget + 1), dtype=bool)
+        if cost <= budget:
+            for k in range(quota, 0, -1):
+                cand = np.full(budget + 1, NEG, dtype=np.int64)
+                cand[cost:] = dp[k - 1, :budget + 1 - cost] + pts
+                better = (cand > dp[k]) & (cand > NEG // 2)
+                dp[k] = np.where(better, cand, dp[k])
+                take[k] = better
+        takes.append(take)
+    return dp, takes
+
+
+def _pick(takes, costs, quota, cost_total):
+    chosen, k, c = [], quota, cost_total
+    for i in range(len(takes) - 1, -1, -1):
+        if k > 0 and takes[i][k, c]:
+            chosen.append(i)
+            k -= 1
+            c -= int(costs[i])
+    return chosen
+
+
+def _maxplus(a: np.ndarray, b: np.ndarray):
+    """h[c] = max over x + y = c of a[x] + b[y], with the split x."""
+    n = len(a)
+    h = np.full(n, NEG, dtype=np.int64)
+    arg = np.zeros(n, dtype=np.int64)
+    for x in np.nonzero(a > NEG // 2)[0]:
+        cand = np.full(n, NEG, dtype=np.int64)
+        cand[x:] = a[x] + b[:n - x]
+        better = cand > h
+        h = np.where(better, cand, h)
+        arg = np.where(better, x, arg)
+    return h, arg
+
+
+def _relaxed(players: pd.DataFrame, quotas: dict, budget: int):
+    """Best squad ignoring the team limit: (points, row indexes) or None."""
+    tables = {}
+    for pos, quota in quotas.items():
+        sub = players[players.position == pos]
+        costs = sub.now_cost.to_numpy(dtype=np.int64)
+        pts = sub.points.to_numpy(dtype=np.int64)
+        dp, takes = _position_table(costs, pts, quota, budget)
+        tables[pos] = (sub.index.to_numpy(), costs, dp[quota], takes, quota)
+    order = list(quotas)
+    total = tables[order[0]][2]
+    splits = []
+    for pos in order[1:]:
+        total, arg = _maxplus(total, tables[pos][2])
+        splits.append(arg)
+    best_cost = int(np.argmax(total))
+    if total[best_cost] <= NEG // 2:
+        return None
+    picked, c = [], best_cost
+    for pos, arg in zip(reversed(order[1:]), reversed(splits)):
+        x = int(arg[c])
+        idx, costs, _, takes, quota = tables[pos]
+        picked += [idx[i] for i in _pick(takes, costs, quota, c - x)]
+        c = x
+    idx, costs, _, takes, quota = tables[order[0]]
+    picked += [idx[i] for i in _pick(takes, costs, quota, c)]
+    return int(total[best_cost]), picked
+
+
+def best_squad(players: pd.DataFrame, quotas: dict, budget: int, per_team: int):
+    """Exact best squad: (points, ids, cost) or None when no squad exists.
+
+    ``players`` has id, position, team_id, now_cost, points.
+    """
+    players = players.dropna(subset=["team_id", "now_cost", "position"]).reset_index(drop=True)
+    players = players[players.position.isin(list(quotas))].reset_index(drop=True)
+    best = None
+    counter = 0
+    heap = []
+
+    def push(forced: frozenset, excluded: frozenset):
+        nonlocal counter
+        f = players.loc[list(forced)]
+        left = {p: q - int((f.position == p).sum()) for p, q in quotas.items()}
+        if any(v < 0 for v in left.values()):
+            return
+        rest_budget = budget - int(f.now_cost.sum())
+        if rest_budget < 0:
+            return
+        full_teams = f.team_id.value_counts()
+        banned = set(full_teams[full_teams >= per_team].index)
+        pool = players.drop(index=list(forced | excluded))
+        pool = pool[~pool.team_id.isin(banned)]
+        relaxed = _relaxed(pool, left, rest_budget)
+        if relaxed is None:
+            return
+        value, picked = relaxed
+        value += int(f.points.sum())
+        counter += 1
+        heapq.heappush(heap, (-value, counter, forced, excluded, list(forced) + list(picked)))
+
+    push(frozenset(), frozenset())
+    while heap:
+        neg, _, forced, excluded, squad = heapq.heappop(heap)
+        if best is not None and -neg <= best[0]:
+            break
+        chosen = players.loc[squad]
+        counts = chosen.team_id.value_counts()
+        over = counts[counts > per_team]
+        if over.empty:
+            best = (-neg, sorted(int(i) for i in chosen.id), int(chosen.now_cost.sum()))
+            continue
+        team = over.index[0]
+        free = chosen[(chosen.team_id == team) & ~chosen.index.isin(list(forced))]
+        pivot = free.sort_values(["points", "id"]).index[0]
+        push(forced, excluded | {pivot})
+        push(forced | {pivot}, excluded)
+    return best
+
+
+def best_squad_frame(frame: pd.DataFrame, quotas: dict, budget: int, per_team: int) -> pd.DataFrame:
+    result = best_squad(frame, quotas, budget, per_team)
+    if result is None:
+        return pd.DataFrame({"best_points": pd.Series([], dtype="int64"),
+                             "player_ids": pd.Series([], dtype=object),
+                             "total_cost": pd.Series([], dtype="int32")})
+    points, ids, cost = result
+    return pd.DataFrame({"best_points": [points], "player_ids": [ids], "total_cost": [cost]})

@@ -1,0 +1,61 @@
+"""The exact squad search against brute force on small made-up player sets."""
+
+from __future__ import annotations
+
+import itertools
+import random
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from matchday.operators.squad_optimizer import best_squad
+from matchday.plans import players as player_jobs
+
+QUOTAS = {1: 1, 2: 2, 3: 2, 4: 1}
+
+
+def _brute(frame, quotas, budget, per_team):
+    best = None
+    groups = [list(frame[frame.position == p].itertuples()) for p in quotas]
+    for combo in itertools.product(*[itertools.combinations(g, quotas[p]) for g, p in zip(groups, quotas)]):
+        squad = [x for part in combo for x in part]
+        if sum(x.now_cost for x in squad) > budget:
+            continue
+        teams = pd.Series([x.team_id for x in squad]).value_counts()
+        if (teams > per_team).any():
+            continue
+        pts = sum(x.points for x in squad)
+        best = pts if best is None else max(best, pts)
+    return best
+
+
+def test_matches_brute_force_when_team_limit_binds():
+    rng = random.Random(5)
+    for trial in range(25):
+        rows = []
+        for i in range(14):
+            rows.append({"id": i + 1, "position": rng.choice([1, 2, 2, 3, 3, 4]),
+                         "team_id": rng.choice([1, 1, 1, 2, 2, 3]),
+                         "now_cost": rng.randint(40, 120), "points": rng.randint(-2, 60)})
+        frame = pd.DataFrame(rows)
+        budget, per_team = rng.choice([350, 450, 600]), rng.choice([1, 2])
+        expected = _brute(frame, QUOTAS, budget, per_team)
+        got = best_squad(frame, QUOTAS, budget, per_team)
+        if expected is None:
+            assert got is None
+            continue
+        points, ids, cost = got
+        assert points == expected
+        chosen = frame[frame.id.isin(ids)]
+        assert cost == chosen.now_cost.sum() <= budget
+        assert (chosen.team_id.value_counts() <= per_team).all()
+        assert chosen.points.sum() == points
+
+
+def test_season_squad_obeys_rules(spark, sf_small):
+    row = player_jobs.optimal_season_squad(spark, sf_small).first()
+    assert len(row.player_ids) == 15 and row.total_cost <= 1000
+    info = player_jobs.decode.snapshot_players(player_jobs.decode.current_bootstrap(spark, sf_small))
+    chosen = info.where(F.col("id").isin(row.player_ids)).toPandas()
+    assert chosen.position.value_counts().to_dict() == {1: 2, 2: 5, 3: 5, 4: 3}
+    assert (chosen.team_id.value_counts() <= 3).all()
