@@ -195,7 +195,9 @@ def discover_stats_schema(replies: DataFrame) -> list[tuple[str, str]]:
             place[key] = (i, -row.gameweek)
     kinds = {name: _kind_of_type(t) for name, t in fields}
     ordered = sorted(kinds, key=lambda k: (k not in place, place.get(k, (0, 0)), k))
-    return [(k, _spark_type(k, kinds[k])) for k in ordered]
+    # The eight string metrics are always columns, null where never sent.
+    ordered += [m for m in STRING_METRICS if m not in kinds]
+    return [(k, _spark_type(k, kinds.get(k, "string"))) for k in ordered]
 
 
 def object_fields(type_string: str) -> list[tuple[str, str]]:
