@@ -50,10 +50,7 @@ def current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_partition(spark: SparkSession, root: str, season_name: str | int,
                       gameweek: int) -> DataFrame:
     """One stored gameweek of the summary, with the gameweek as a column."""
-    stored = storage.read_dataset(spark, season.summary_path(root, season_name), gameweek)
-    columns = season.ordered_summary_columns(spark, season.summary_path(root, season_name),
-                                             stored.columns)
-    return stored.select(*columns)
+    return season.read_summary(spark, root, season_name, gameweek)
 
 
 def season_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

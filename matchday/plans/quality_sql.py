@@ -178,3 +178,10 @@ SELECT stat_key,
        first_gameweek, last_gameweek, n_gameweeks, n_rows
 FROM kinds
 """
+
+CURRENT_RESPONSES_SQL = "WITH" + ALL_REPLIES + """
+SELECT feed, gameweek, manager_id, response_id, fetched_at, body FROM distinct_replies
+WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY feed, gameweek, manager_id
+                           ORDER BY fetched_at DESC, response_id DESC) = 1
+"""

@@ -74,6 +74,14 @@ def run_summary(spark: SparkSession, data_dir: str, root: str, season: str | int
     return storage.write_gameweeks(rows, summary_path(root, season), gws)
 
 
+def read_summary(spark: SparkSession, root: str, season: str | int,
+                 gameweek: int | None = None) -> DataFrame:
+    """The stored summary (or one gameweek of it) in summary column order."""
+    path = summary_path(root, season)
+    stored = storage.read_dataset(spark, path, gameweek)
+    return stored.select(*ordered_summary_columns(spark, path, stored.columns))
+
+
 def backfill(spark: SparkSession, data_dir: str, root: str, season: str | int,
              gameweeks: list[int], manager_id: int = OWN_MANAGER_ID,
              horizon: int = HORIZON) -> DataFrame:
@@ -83,7 +91,7 @@ def backfill(spark: SparkSession, data_dir: str, root: str, season: str | int,
     dataset.
     """
     run_summary(spark, data_dir, root, season, manager_id, gameweeks, horizon)
-    return storage.read_dataset(spark, summary_path(root, season))
+    return read_summary(spark, root, season)
 
 
 def resume_summary(spark: SparkSession, data_dir: str, root: str, season: str | int,
@@ -138,7 +146,13 @@ def publish_season(spark: SparkSession, root: str, season: str | int,
     ordered = merged.select(*ordered_summary_columns(spark, path, merged.columns))
     name = table or season_table_name(season)
     storage.publish_table(ordered, name, location)
-    return spark.table(storage.quoted(name))
+    return season_table(spark, name)
+
+
+def season_table(spark: SparkSession, name: str) -> DataFrame:
+    """A published season table with the key columns first."""
+    table = spark.table(storage.quoted(name))
+    return table.select("id", "gameweek", *[c for c in table.columns if c not in ("id", "gameweek")])
 
 
 def merge_into_season(spark: SparkSession, rows: DataFrame, gameweeks: list[int],
@@ -146,7 +160,7 @@ def merge_into_season(spark: SparkSession, rows: DataFrame, gameweeks: list[int]
     """Merge recomputed gameweeks into the season table by (gameweek, id)."""
     name = table or season_table_name(season)
     storage.replace_table_gameweeks(spark, rows, name, gameweeks)
-    return spark.table(storage.quoted(name))
+    return season_table(spark, name)
 
 
 def refresh_season(spark: SparkSession, data_dir: str, root: str, season: str | int,
