@@ -302,3 +302,11 @@ LEFT JOIN player_info p ON p.id = k.id
 LEFT JOIN wide w ON w.gameweek = k.gameweek AND w.team_id = p.team_id
 WHERE k.gameweek BETWEEN 1 AND 30
 """
+
+SAMPLED_OWNERSHIP_SQL = "WITH" + SCORES + """
+, sample AS (SELECT DISTINCT gameweek, manager_id, id FROM squad_picks WHERE manager_id % 10 = 3),
+sizes AS (SELECT gameweek, count(DISTINCT manager_id) AS sample_squads FROM sample GROUP BY gameweek)
+SELECT s.gameweek, s.id AS player_id, any_value(z.sample_squads) AS sample_squads, count(*) AS owners,
+       100.0 * count(*) / any_value(z.sample_squads) AS ownership_pct
+FROM sample s JOIN sizes z USING (gameweek) GROUP BY s.gameweek, s.id
+"""

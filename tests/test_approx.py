@@ -44,3 +44,9 @@ def test_sampled_ownership_reads_only_the_sample(spark, sf_small):
     rows = approx.sampled_ownership(spark, sf_small).collect()
     assert rows
     assert all(0 < r.ownership_pct <= 100 and r.owners <= r.sample_squads for r in rows)
+
+
+def test_sampled_ownership_matches_reference_sql(spark, sf_small):
+    from compare import assert_same
+    from matchday.plans import squads_sql
+    assert_same(approx.sampled_ownership(spark, sf_small), sf_small, squads_sql.SAMPLED_OWNERSHIP_SQL)

@@ -40,3 +40,10 @@ def test_fetch_lands_status_and_body(spark, sf_small):
     assert landed[3].status == 200 and landed[3].body == '{"elements": []}'
     assert landed[4].status == 404 and landed[4].body is None and landed[4].error
     assert landed[3].response_id != landed[4].response_id
+
+
+def test_plan_matches_reference_sql(spark, sf_small):
+    from compare import assert_same
+    from matchday.plans import fetching_sql
+    assert_same(fetching.fetch_request_plan(spark, sf_small), sf_small,
+                fetching_sql.FETCH_REQUEST_PLAN_SQL)
