@@ -180,14 +180,16 @@ def discover_stats_schema(replies: DataFrame) -> list[tuple[str, str]]:
     ordered by their place in the latest gameweek listing them; keys never
     listed first come last, by name.
     """
-    elements = replies.select(
-        "gameweek", "body",
-        F.explode(F.try_variant_get(F.parse_json("body"), "$.elements", "array<variant>")).alias("e"))
-    merged = elements.agg(F.schema_of_variant_agg(F.try_variant_get("e", "$.stats", "variant"))
-                          .alias("schema")).first()
-    orders = (replies.select("gameweek", F.json_object_keys(
-        F.get_json_object("body", "$.elements[0].stats")).alias("keys"))
-        .where(F.col("keys").isNotNull()).collect())
+    first_keys = F.json_object_keys(F.get_json_object("body", "$.elements[0].stats"))
+    # Per reply first (key order and the element array), then one row per element.
+    per_reply = replies.select(
+        F.struct("gameweek", first_keys.alias("keys")).alias("order"),
+        F.try_variant_get(F.parse_json("body"), "$.elements", "array<variant>").alias("els"))
+    elements = per_reply.select("order", F.explode("els").alias("e"))
+    merged = elements.agg(
+        F.schema_of_variant_agg(F.try_variant_get("e", "$.stats", "variant")).alias("schema"),
+        F.collect_set("order").alias("orders")).first()
+    orders = [o for o in (merged.orders if merged else []) if o.keys is not None]
     fields = object_fields(merged.schema) if merged and merged.schema else []
     place: dict[str, tuple[int, int]] = {}
     for row in sorted(orders, key=lambda r: r.gameweek):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.schemas import fixed_summary_columns
 from ..operators import decode, schedule, summary as summary_ops
 from ..operators.validation import response_validation
+from ..session import shared_dir
 from ..sources import storage
 
 LAST_GAMEWEEK = 38
@@ -38,7 +39,9 @@ def summary(spark: SparkSession, data_dir: str, manager_id: int = OWN_MANAGER_ID
     a fixed column.
     """
     gws = sorted(set(int(g) for g in (gameweeks or range(1, last_gameweek + 1))))
-    current_boot = decode.current_bootstrap(spark, data_dir)
+    # One reply, read by three branches of the plan: checkpointed once.
+    shared_dir(spark)
+    current_boot = decode.current_bootstrap(spark, data_dir).checkpoint(eager=True)
     info = decode.player_info_from(current_boot)
     teams = decode.snapshot_teams(current_boot).drop("response_id")
     stats = decode.live_stats(spark, data_dir, schema=stats_schema,
