@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks: validation, decoding, schedule, summary, scoring."""

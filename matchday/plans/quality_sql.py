@@ -185,3 +185,10 @@ WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY feed, gameweek, manager_id
                            ORDER BY fetched_at DESC, response_id DESC) = 1
 """
+
+QUARANTINE_SUMMARY_SQL = "WITH" + ALL_REPLIES + """
+SELECT feed, reason, count(*) AS replies,
+       count(DISTINCT (gameweek, manager_id)) AS request_keys,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM distinct_replies WHERE reason IS NOT NULL GROUP BY feed, reason
+"""

@@ -181,3 +181,22 @@ def squad_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(path)
     return stored.select("manager_id", "gameweek", *[c for c in stored.columns
                                                       if c not in ("manager_id", "gameweek")])
+
+
+def gameweek_score_distribution(spark: SparkSession, data_dir: str, bucket: int = 10) -> DataFrame:
+    """Managers per band of net points in each gameweek, with the running share.
+
+    Bands are ``bucket`` points wide (band_start inclusive); ``cumulative_pct``
+    is the share of the gameweek's managers scoring in this band or below.
+    The histogram is a combining aggregation, so it stays small at any
+    number of managers.
+    """
+    points = _points(spark, data_dir)
+    band = (F.floor(F.col("net_points") / bucket) * bucket).cast("bigint")
+    hist = points.groupBy("gameweek", band.alias("band_start")).agg(F.count(F.lit(1)).alias("managers"))
+    w = Window.partitionBy("gameweek").orderBy("band_start")
+    total = Window.partitionBy("gameweek")
+    return hist.select(
+        "gameweek", "band_start", "managers",
+        (F.lit(100.0) * F.sum("managers").over(w.rowsBetween(Window.unboundedPreceding, 0))
+         / F.sum("managers").over(total)).alias("cumulative_pct"))

@@ -310,3 +310,15 @@ SELECT s.gameweek, s.id AS player_id, any_value(z.sample_squads) AS sample_squad
        100.0 * count(*) / any_value(z.sample_squads) AS ownership_pct
 FROM sample s JOIN sizes z USING (gameweek) GROUP BY s.gameweek, s.id
 """
+
+GAMEWEEK_SCORE_DISTRIBUTION_SQL = "WITH" + SCORES + """
+, hist AS (
+  SELECT gameweek, CAST(floor(net_points / 10) * 10 AS BIGINT) AS band_start, count(*) AS managers
+  FROM points GROUP BY ALL
+)
+SELECT gameweek, band_start, managers,
+       100.0 * sum(managers) OVER (PARTITION BY gameweek ORDER BY band_start
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       / sum(managers) OVER (PARTITION BY gameweek) AS cumulative_pct
+FROM hist
+"""

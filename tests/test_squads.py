@@ -37,6 +37,8 @@ MORE = [
     ("transfer_trends", squads.transfer_trends, squads_sql.TRANSFER_TRENDS_SQL),
     ("ownership_by_region", squads.ownership_by_region, squads_sql.OWNERSHIP_BY_REGION_SQL),
     ("squad_summary", squads.squad_summary, squads_sql.SQUAD_SUMMARY_SQL),
+    ("gameweek_score_distribution", squads.gameweek_score_distribution,
+     squads_sql.GAMEWEEK_SCORE_DISTRIBUTION_SQL),
 ]
 
 
