@@ -143,13 +143,17 @@ def ownership_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def own_manager_poll_history(spark: SparkSession, data_dir: str,
                              manager_id: int = OWN_MANAGER_ID) -> DataFrame:
-    """How often one manager's squad was polled per gameweek and whether polls disagreed."""
+    """How often one manager's squad was polled per gameweek and whether polls disagreed.
+
+    Reply texts are compared by SHA-256 digest, so only digests are shuffled.
+    """
     rows = classified_feed(spark, data_dir, "picks", where=F.col("manager_id") == manager_id)
     failed = F.col("status").isNull() | (F.col("status") != 200) | F.col("reason").isin("not_json")
     return (rows.groupBy("gameweek")
             .agg(F.count_distinct("response_id").alias("polls"),
                  F.count_distinct(F.when(failed, F.col("response_id"))).alias("failed"),
-                 F.count_distinct(F.when(F.col("usable"), F.col("body"))).alias("distinct_bodies"),
+                 F.count_distinct(F.when(F.col("usable"), F.sha2("body", 256)))
+                 .alias("distinct_bodies"),
                  F.min("fetched_at").alias("first_poll"),
                  F.max("fetched_at").alias("last_poll")))
 
