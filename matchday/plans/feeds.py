@@ -15,7 +15,7 @@ from ..operators.validation import current_responses_of, classified_feed, latest
 from ..operators.validation import response_validation as validate_all
 from ..session import fresh_dir
 from ..sources import landing, storage
-from .season import OWN_MANAGER_ID, summary
+from .season import HORIZON, LAST_GAMEWEEK, OWN_MANAGER_ID, read_summary, run_summary
 
 
 def landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +97,13 @@ def stats_with_squad(spark: SparkSession, data_dir: str,
 
 
 def gw_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gameweek summary of every played gameweek for the own manager."""
-    return summary(spark, data_dir, manager_id=OWN_MANAGER_ID)
+    """The gameweek summary of every played gameweek for the own manager.
+
+    Runs the stored job (season 2026, gameweeks 1-38, horizon 5): one
+    partition per played gameweek in a fresh storage root, then returns what
+    was stored.
+    """
+    root = fresh_dir(spark, "gw_summary")
+    run_summary(spark, data_dir, root, 2026, manager_id=OWN_MANAGER_ID,
+                gameweeks=list(range(1, LAST_GAMEWEEK + 1)), horizon=HORIZON)
+    return read_summary(spark, root, 2026)
