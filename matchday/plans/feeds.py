@@ -7,11 +7,9 @@ job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.schemas import SQUAD_COLUMNS
 from ..operators import decode, schedule, summary as summary_ops
-from ..operators.validation import current_responses_of, classified_feed, latest_per_key
 from ..operators.validation import response_validation as validate_all
 from ..session import fresh_dir
 from ..sources import landing, storage

@@ -9,7 +9,6 @@ operational entry points built on them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.schemas import fixed_summary_columns
 from ..operators import decode, schedule, summary as summary_ops
