@@ -45,3 +45,10 @@ MORE = [
 @pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
 def test_more_match_reference_sql(spark, sf_small, name, job, sql):
     assert_same(job(spark, sf_small), sf_small, sql)
+
+
+def test_pairs_stay_exact_when_candidates_must_grow(spark, sf_small):
+    from matchday.operators import decode, ownership
+    picks = decode.squad_picks(spark, sf_small)
+    got = ownership.pair_coownership(picks, first_candidates=2)
+    assert_same(got, sf_small, squads_sql.PLAYER_PAIR_COOWNERSHIP_SQL)
