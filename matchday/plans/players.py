@@ -199,7 +199,7 @@ def replacement_suggestions(spark: SparkSession, data_dir: str, gameweek: int =
 
 def top_scorers_by_position(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     info = decode.player_info(spark, data_dir)
-    season = season_stats_of(player_stats(spark, data_dir), info).where(F.col("position").isNotNull())
+    season = season_stats_of(player_stats(spark, data_dir), info).where(F.col("position").between(1, 4))
     known = season.join(F.broadcast(info.select("id")), "id", "left_semi")
     w = Window.partitionBy("position").orderBy(F.col("total_points").desc(), "id")
     return (known.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)

@@ -115,7 +115,7 @@ TOP_SCORERS_BY_POSITION_SQL = "WITH" + SNAPSHOTS + """
 , ranked AS (
   SELECT p.position, s.id, p.full_name, s.total_points,
          row_number() OVER (PARTITION BY p.position ORDER BY s.total_points DESC, s.id) AS rank
-  FROM season s JOIN player_info p ON p.id = s.id WHERE p.position IS NOT NULL
+  FROM season s JOIN player_info p ON p.id = s.id WHERE p.position BETWEEN 1 AND 4
 )
 SELECT position, CAST(rank AS INTEGER) AS rank, id, full_name, total_points FROM ranked WHERE rank <= 10
 """
