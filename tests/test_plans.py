@@ -36,3 +36,12 @@ def test_partition_read_prunes(spark, sf_small):
     season.run_summary(spark, sf_small, root, 2026, gameweeks=[16, 17])
     plan = _plan(storage.read_dataset(spark, season.summary_path(root, 2026), 17))
     assert "PartitionFilters: [isnotnull(gameweek" in plan and "(gameweek#" in plan
+
+
+def test_current_reply_selection_combines_before_the_shuffle(spark, sf_small):
+    plan = _plan(decode.current_squads(spark, sf_small))
+    partial = plan.find("partial_max_by")
+    final_exchange = plan.find("Exchange hashpartitioning(manager_id")
+    # The printed plan lists the final aggregate first, then the exchange,
+    # then the partial aggregate that runs before it on every task.
+    assert partial != -1 and final_exchange != -1 and partial > final_exchange
