@@ -12,6 +12,9 @@ from ..sources import landing, storage
 from . import season
 
 STORE_COLUMNS = ["feed", "gameweek", "manager_id", "response_id", "fetched_at", "body"]
+# Picks keys are spread over this many manager shards per gameweek, so a batch
+# rewrites only the shards of the managers it carries.
+STORE_SHARDS = 8
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
@@ -29,10 +32,13 @@ def merge_replies(spark: SparkSession, path: str, replies: DataFrame, feed: str)
     The store holds, per request key, the usable reply with the latest
     fetch order.  A key's row is replaced only by a later reply, so merging
     batches in any order, or the same batch twice, gives the same store.
-    Only the (feed, gameweek) partitions the batch touches are rewritten.
+    Only the (feed, gameweek, manager shard) partitions the batch touches are
+    rewritten.
     """
     batch = current_responses_of(with_reason(landing.spread(replies), feed)).select(*STORE_COLUMNS)
-    storage.merge_latest(batch, path, ["feed", "gameweek", "manager_id"], ["feed", "gameweek"])
+    shard = F.coalesce(F.pmod(F.xxhash64("manager_id"), F.lit(STORE_SHARDS)), F.lit(0)).cast("int")
+    batch = batch.withColumn("shard", F.when(F.col("manager_id").isNull(), F.lit(0)).otherwise(shard))
+    storage.merge_latest(batch, path, ["feed", "gameweek", "manager_id"], ["feed", "gameweek", "shard"])
 
 
 def current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
