@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC instants, adaptive execution with skew
 # handling and partition coalescing, and Arrow for the few pandas steps.
@@ -49,20 +50,39 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in a local test session, a
-    fresh folder is created and registered as the checkpoint directory.
+    directory).  When neither is set, a session whose executors run in this
+    process gets a fresh local folder; on a cluster, where executors would
+    each write to their own disk, the missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         jdir = spark.sparkContext._jsc.getCheckpointDir()
         configured = jdir.get() if jdir.isPresent() else None
     if not configured:
-        configured = tempfile.mkdtemp(prefix="matchday-checkpoints-")
+        configured = local_scratch(spark.sparkContext.master)
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)
     return configured.rstrip("/")
 
 
+def local_scratch(master: str) -> str:
+    """A fresh local folder for a session on ``master``, if that is this machine."""
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="matchday-checkpoints-")
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once to the shared folder and read back.
+
+    Later steps neither recompute it nor depend on the executors that made it,
+    and Spark knows its size when it chooses how to join it.
+    """
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
