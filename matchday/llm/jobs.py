@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontamination, line_dedup, mixing, near_dedup, quality_classifier
+from matchday.llm import (decontamination, license_scan, line_dedup, mixing, near_dedup, quality_classifier,
+                          quality_rules, token_count, toxicity)
 from matchday.llm.columns import row_hash
 from matchday.session import stored
 
@@ -63,3 +66,48 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality_classifier.score_documents(_documents(spark, folder), quality_model(spark, folder))
     return scores.select("doc_id", quality_classifier.held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= quality_classifier.THRESHOLD).cast("int").alias("predicted"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind the verdict."""
+    judged = quality_rules.apply_rules(_documents(spark, folder)).select("doc_id", "counts.*", "passed")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"))
+
+
+def token_counts(spark: SparkSession, folder: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
+    """How many tokens each document has, and whether that is over ``limit``.
+
+    ``model_path`` defaults to piece_bpe_32k.model in the folder $TOKENIZER_DIR.
+    """
+    model_path = model_path or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _documents(spark, folder)
+    sized = docs.select(F.struct("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+                        .alias("id"), "text")
+    return token_count.count_tokens(sized, model_path, "id").select(
+        "id.doc_id", "id.n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences each document names, and where it does so in the usual short phrases."""
+    scanned = license_scan.scan_licenses(_documents(spark, folder))
+    phrases = F.filter("found", lambda x: x["notice"] < len(license_scan.PHRASES))
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+
+    starts = F.transform(phrases, lambda x: x["start"])
+    return scanned.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document looks to the weakly supervised classifier."""
+    docs, held_out = _documents(spark, folder), quality_classifier.held_out(F.col("doc_id"))
+    model = toxicity.fit_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.columns import WHITE_SPACE, ascii_lower, free_name, row_hash
+from matchday.session import stored
 
 MIN_DOCUMENTS = 10
 MIN_LENGTH = 1
@@ -19,15 +20,12 @@ def line_keys(text: Column, min_length: int = MIN_LENGTH) -> Column:
     return F.transform(F.split(text, "\n"), key)
 
 
-def without(lines: Column, dropped: Column) -> Column:
-    """``lines`` joined again, without the sorted positions ``dropped`` (from 0)."""
-    stops = F.concat(F.array(F.lit(-1)), dropped, F.array(F.size(lines)))
-    runs = F.transform(F.sequence(F.lit(1), F.size(stops) - 1), lambda i: F.struct(
-        (F.element_at(stops, i) + 2).alias("first"),
-        (F.element_at(stops, i + 1) - F.element_at(stops, i) - 1).alias("count")))
-    kept = F.filter(runs, lambda run: run["count"] > 0)
-    return F.array_join(F.transform(
-        kept, lambda run: F.array_join(F.slice(lines, run["first"], run["count"]), "\n")), "\n")
+def kept_runs(lost: Column, count: Column) -> Column:
+    """(first, count) of the runs of lines between the sorted places ``lost``, of ``count`` lines."""
+    stops = F.concat(F.array(F.lit(-1)), lost, F.array(count))
+    runs = F.zip_with(stops, F.slice(stops, 2, F.size(lost) + 1), lambda a, b: F.struct(
+        (a + 2).alias("first"), (b - a - 1).alias("count")))
+    return F.filter(runs, lambda run: run["count"] > 0)
 
 
 def drop_shared_lines(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS,
@@ -46,17 +44,22 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", min_documents: int =
     copies lose the same lines.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), body.alias("body"), F.md5(body).alias("id"),
-                       row_hash(docs).alias("copy"))
-    common = (docs.select(F.explode(F.array_distinct(line_keys(body, min_length))).alias("key"))
-              .where("key is not null").groupBy("key").count()
-              .where(F.col("count") >= min_documents).select("key"))
-    lost = (rows.select("id", "copy", F.posexplode(line_keys(F.col("body"), min_length)).alias("line", "key"))
+    identity = F.md5(body).alias("id"), row_hash(docs).alias("copy")
+    # Lines are split before the join, so that no later step splits them again.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != text]).alias("row") if len(docs.columns) > 1
+                       else F.lit(None).alias("row"), F.split(body, "\n").alias("lines"), *identity)
+    common = stored(docs.select(F.explode(F.array_distinct(line_keys(body, min_length))).alias("key"))
+                    .where("key is not null").groupBy("key").count()
+                    .where(F.col("count") >= min_documents).select("key"), "common-lines")
+    places = docs.select(*identity, line_keys(body, min_length).alias("keys"))
+    lost = (places.select("id", "copy", F.size("keys").alias("n"), F.posexplode("keys").alias("line", "key"))
             .where("key is not null").join(common, "key", "left_semi")
-            .groupBy("id", "copy").agg(F.sort_array(F.collect_set("line")).alias("lost")))
-    lines = F.split("body", "\n")
-    fields = [F.when(F.col("lost").isNull(), F.col("body")).otherwise(without(lines, F.col("lost"))).alias(c)
+            .groupBy("id", "copy", "n").agg(F.sort_array(F.collect_set("line")).alias("lost"))
+            .select("id", "copy", F.size("lost").alias("n_lost"), kept_runs(F.col("lost"), F.col("n")).alias("runs")))
+    kept = F.array_join(F.transform("runs", lambda run: F.array_join(
+        F.slice("lines", run["first"], run["count"]), "\n")), "\n")
+    fields = [F.when(F.col("runs").isNull(), F.array_join("lines", "\n")).otherwise(kept).alias(c)
               if c == text else F.col("row")[c].alias(c) for c in docs.columns]
     return rows.join(lost, ["id", "copy"], "left").select(
-        *fields, F.size(lines).cast("long").alias(free_name(docs, "n_lines")),
-        F.coalesce(F.size("lost"), F.lit(0)).cast("long").alias(free_name(docs, "n_dropped")))
+        *fields, F.size("lines").cast("long").alias(free_name(docs, "n_lines")),
+        F.coalesce("n_lost", F.lit(0)).cast("long").alias(free_name(docs, "n_dropped")))

@@ -78,8 +78,11 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return _powers[base][:length]
 
 
-def find_words(data: np.ndarray, starts: np.ndarray) -> Words:
-    """Words of letters and digits, A-Z as a-z, of texts given as by ``string_bytes``."""
+def find_words(data: np.ndarray, starts: np.ndarray, beginning: int | None = None) -> Words:
+    """Words of letters and digits, A-Z as a-z, of texts given as by ``string_bytes``.
+
+    With ``beginning``, only that many bytes of each word count.
+    """
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(starts), np.int64))
     inside = LETTERS[data]
@@ -90,6 +93,8 @@ def find_words(data: np.ndarray, starts: np.ndarray) -> Words:
     opens[cuts] = inside[cuts]
     closes[cuts - 1] = inside[cuts - 1]
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    if beginning:
+        end = np.minimum(end, begin + beginning)
     # Prefix sums of a polynomial in the byte's place; dividing by the word's
     # place makes equal words equal.
     sums = np.zeros(len(data) + 1, np.uint64)
