@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import (decontamination, license_scan, line_dedup, mixing, near_dedup, quality_classifier,
-                          quality_rules, token_count, toxicity)
+from matchday.llm import (decontamination, license_scan, line_dedup, mixing, near_dedup, passage_dedup,
+                          quality_classifier, quality_rules, token_count, toxicity)
 from matchday.llm.columns import row_hash
 from matchday.session import stored
 
@@ -111,3 +111,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
     return toxicity.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document an earlier one has already, and a digest of the rest."""
+    docs = _documents(spark, folder)
+    cut = passage_dedup.cut_repeated_passages(docs)
+    return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed",
+                      "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -48,7 +48,7 @@ NOTICES = [
            "gnu lesser general public license"),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     Notice("cc-by", "licensed under a creative commons attribution 4 0 international license",
-           "creative commons attribution"),
+           "creative commons attribution 4"),
     Notice("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license",
            "creative commons attribution noncommercial"),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee",

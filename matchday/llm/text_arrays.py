@@ -25,7 +25,8 @@ LETTERS = _byte_table((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 _LOWER = np.arange(256)
 _LOWER[0x41:0x5B] += 32
 # A fixed random number for each byte, equal for A-Z and a-z.
-_CODES = np.random.default_rng(7).integers(0, 2 ** 64, 256, np.uint64)[_LOWER]
+_BYTES = np.random.default_rng(7).integers(0, 2 ** 64, 256, np.uint64)
+_CODES = _BYTES[_LOWER]
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2 ** 64)
 
 
@@ -103,6 +104,15 @@ def find_words(data: np.ndarray, starts: np.ndarray, beginning: int | None = Non
     return Words(hashes, np.searchsorted(begin, starts))
 
 
+def byte_runs(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place on, as far as there are as many."""
+    if len(data) < length:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return mixed((sums[length:] - sums[:-length]) * _power_table(_INVERSE, len(data))[:len(data) - length + 1])
+
+
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, text) of every run of ``size`` words; a shorter text, if not empty, is one run."""
     hashes, text_of = words.hashes, words.text_of()
