@@ -20,8 +20,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that many of them share; those left without text go."""
-    kept = line_dedup.drop_shared_lines(docs).where("n_dropped = 0 or text <> ''")
+    """Documents without the lines that many of them share; all documents stay."""
+    kept = line_dedup.drop_shared_lines(docs)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

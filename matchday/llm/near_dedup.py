@@ -147,7 +147,9 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
 
     Copies meet as one body, however many there are.  In a bucket above
     ``SMALL_BUCKET`` bodies, all are compared with its hub, the body that shares most
-    buckets; those outside the hub's class then form the bucket again.
+    buckets.  Those outside the hub's class meet again where they agree in one more
+    band, which soon parts documents that only share a common passage; near duplicates
+    agree in many bands.
     """
     prints = stored(docs.select(row_hash(docs).alias("row"), F.col(text).alias("text"))
                     .mapInArrow(_print_documents, "row long, body binary, bands array<long>"), "prints")
@@ -157,12 +159,12 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     shared = banded.groupBy("band").count().where("count > 1")
     met = stored(banded.join(shared, "band"), "met")
     central = met.groupBy("body").agg(F.sum("count").alias("rank"))
-    members = stored(met.select("band", "body").join(central, "body"), "members")
+    members = stored(met.select("band", F.col("band").alias("last"), "body").join(central, "body"), "members")
     wanted = met.select("row", "body").distinct()
     texts = docs.select(row_hash(docs).alias("row"), F.col(text).alias("text")).join(wanted, "row")
     shingles = stored(texts.select("body", "text").mapInArrow(_shingle_documents, "body binary, shingles binary")
                       .dropDuplicates(["body"]), "shingles")
-    links, tested = None, None
+    links, tested, classes = None, None, None
     while True:
         hubs = members.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("rank", "body")).alias("hub"))
         hubs = stored(hubs.where("size > 1").select("band", "size", F.col("hub.body").alias("hub")), "hubs")
@@ -176,11 +178,16 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
         tested = pairs if tested is None else tested.union(pairs)
         found = stored(pairs.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
                        .select("a", "b", "of_a", "of_b").mapInArrow(_verify(similarity), "a binary, b binary"), "links")
-        links = found if links is None else links.union(found)
-        classes = stored(components(links), "classes")
+        if classes is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            classes = stored(components(links), "classes")
         own, other = classes.toDF("body", "own"), classes.toDF("hub", "other")
         members = stored(large.where("body <> hub").join(own, "body", "left").join(other, "hub", "left")
-                         .where("own is null or other is null or own <> other").select("band", "body", "rank"), "members")
+                         .where("own is null or other is null or own <> other").select("band", "last", "body", "rank"), "members")
+        # The rest meets again where it agrees in one more band; bands are added in order.
+        more = met.select("body", F.col("band").alias("next"))
+        members = stored(members.join(more, "body").where("next > last").select(
+            F.xxhash64("band", "next").alias("band"), F.col("next").alias("last"), "body", "rank"), "members")
     if links is None:
         return prints.select("row", "body", F.col("body").alias("class"))
     return prints.select("row", "body").join(classes.toDF("body", "class"), "body", "left").select(
