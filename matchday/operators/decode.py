@@ -249,9 +249,13 @@ def _spark_type(key: str, kind: str) -> str:
     return {"integer": "BIGINT", "decimal": "DOUBLE", "boolean": "BOOLEAN"}.get(kind, "STRING")
 
 
+# A plain decimal number; Spark would also read NaN, Infinity and 12d as doubles.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
 def parse_metric(value: Column, name: str) -> Column:
     """A decimal string as a double: '' and null give null, junk fails the job."""
-    number = value.try_cast("double")
+    number = F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("double"))
     return (F.when(value.isNull() | (value == ""), F.lit(None).cast("double"))
             .when(number.isNull(),
                   F.raise_error(F.concat(F.lit(f"{name} is not a number: '"), value, F.lit("'"))))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_shape import with_reason
-from ..sources.landing import FEED_TABLES, REQUEST_KEY, read_feed, spread
+from ..sources.landing import FEED_TABLES, REQUEST_KEY, read_feed
 
 
 
@@ -34,7 +34,7 @@ def classified_feed(spark: SparkSession, data_dir: str, feed: str,
     replies = read_feed(spark, data_dir, feed, extra)
     if where is not None:
         replies = replies.where(where)
-    return with_reason(spread(replies), feed)
+    return with_reason(replies, feed)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str],

@@ -35,7 +35,7 @@ def merge_replies(spark: SparkSession, path: str, replies: DataFrame, feed: str)
     Only the (feed, gameweek, manager shard) partitions the batch touches are
     rewritten.
     """
-    batch = current_responses_of(with_reason(landing.spread(replies), feed)).select(*STORE_COLUMNS)
+    batch = current_responses_of(with_reason(replies, feed)).select(*STORE_COLUMNS)
     shard = F.coalesce(F.pmod(F.xxhash64("manager_id"), F.lit(STORE_SHARDS)), F.lit(0)).cast("int")
     batch = batch.withColumn("shard", F.when(F.col("manager_id").isNull(), F.lit(0)).otherwise(shard))
     storage.merge_latest(batch, path, ["feed", "gameweek", "manager_id"], ["feed", "gameweek", "shard"])

@@ -275,29 +275,3 @@ def dream_team_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Squad rules: players per position (goalkeepers, defenders, midfielders,
 # forwards), the budget in tenths of a million, and the most players from one team.
-SQUAD_QUOTAS = {1: 2, 2: 5, 3: 5, 4: 3}
-SQUAD_BUDGET = 1000
-SQUAD_PER_TEAM = 3
-
-
-def optimal_season_squad(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best fifteen-player squad in hindsight under the squad rules.
-
-    The candidates are the players of the current bootstrap reply, a set
-    bounded by that one reply, so the exact search runs as one group.
-    """
-    from ..operators.squad_optimizer import best_squad_frame
-
-    players = (decode.snapshot_players(decode.current_bootstrap(spark, data_dir))
-               .select("id", "position", "team_id", "now_cost"))
-    season = (player_stats(spark, data_dir).groupBy("id")
-              .agg(F.sum("total_points").cast("bigint").alias("points")))
-    rows = (players.join(season, "id", "left")
-            .withColumn("points", F.coalesce("points", F.lit(0)).cast("bigint"))
-            .withColumn("season", F.lit(1)))
-
-    def solve(frame):
-        return best_squad_frame(frame, SQUAD_QUOTAS, SQUAD_BUDGET, SQUAD_PER_TEAM)
-
-    return rows.groupBy("season").applyInPandas(
-        solve, "best_points BIGINT, player_ids ARRAY<BIGINT>, total_cost INT")

@@ -37,7 +37,7 @@ def summary(spark: SparkSession, data_dir: str, manager_id: int = OWN_MANAGER_ID
     is not a known team, a malformed metric, and a statistics key named like
     a fixed column.
     """
-    gws = sorted(set(int(g) for g in (gameweeks or range(1, last_gameweek + 1))))
+    gws = sorted(set(int(g) for g in (range(1, last_gameweek + 1) if gameweeks is None else gameweeks)))
     # One reply, read by three branches of the plan: checkpointed once.
     shared_dir(spark)
     current_boot = decode.current_bootstrap(spark, data_dir).checkpoint(eager=True)
@@ -71,7 +71,7 @@ def run_summary(spark: SparkSession, data_dir: str, root: str, season: str | int
     Only the partitions written are replaced; unplayed gameweeks keep what
     is stored.  Returns the selected gameweeks present in storage afterwards.
     """
-    gws = sorted(set(int(g) for g in (gameweeks or range(1, LAST_GAMEWEEK + 1))))
+    gws = sorted(set(int(g) for g in (range(1, LAST_GAMEWEEK + 1) if gameweeks is None else gameweeks)))
     rows = summary(spark, data_dir, manager_id, gws, horizon)
     return storage.write_gameweeks(rows, summary_path(root, season), gws)
 

@@ -161,7 +161,7 @@ def own_manager_poll_history(spark: SparkSession, data_dir: str,
 def squad_summary_rows(spark: SparkSession, data_dir: str,
                        gameweeks: list[int] | None = None) -> DataFrame:
     """Every non-void current squad's picks with points, player fields and upcoming opponents."""
-    gws = gameweeks or SCORED_GAMEWEEKS
+    gws = SCORED_GAMEWEEKS if gameweeks is None else gameweeks
     picks = decode.squad_picks(spark, data_dir, gameweeks=gws)
     points = live_points(spark, data_dir).select("gameweek", "id", "total_points", "minutes")
     current_boot = decode.current_bootstrap(spark, data_dir)

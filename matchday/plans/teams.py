@@ -1,8 +1,7 @@
-"""Team and fixture analytics: difficulty, blanks and doubles, results, table, Elo."""
+"""Team and fixture analytics: difficulty, blanks and doubles, results, table."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -146,48 +145,6 @@ def team_form(spark: SparkSession, data_dir: str, last: int = 5) -> DataFrame:
                      for c in ("matches", "points", "goals_for", "goals_against")])
 
 
-ELO_START = 1500.0
-ELO_K = 20.0
-
-
-def _elo_season(frame: pd.DataFrame) -> pd.DataFrame:
-    """Elo ratings over one season's matches in kickoff order."""
-    teams = frame[frame["kind"] == "team"]["team_h"].tolist()
-    ratings = {int(t): ELO_START for t in teams}
-    played = {int(t): 0 for t in teams}
-    matches = frame[frame["kind"] == "match"].sort_values(["kickoff_time", "fixture_id"])
-    for h, a, hs, as_ in matches[["team_h", "team_a", "team_h_score", "team_a_score"]].itertuples(index=False):
-        h, a = int(h), int(a)
-        rh, ra = ratings.get(h, ELO_START), ratings.get(a, ELO_START)
-        expected = 1.0 / (1.0 + 10 ** ((ra - rh) / 400.0))
-        score = 1.0 if hs > as_ else (0.5 if hs == as_ else 0.0)
-        ratings[h] = rh + ELO_K * (score - expected)
-        ratings[a] = ra - ELO_K * (score - expected)
-        played[h] = played.get(h, 0) + 1
-        played[a] = played.get(a, 0) + 1
-    return pd.DataFrame({"team_id": list(ratings), "rating": [ratings[t] for t in ratings],
-                         "matches": [played[t] for t in ratings]})
-
-
-def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elo rating of every team after the season's finished matches.
-
-    Each update depends on the previous one, so a season is one ordered
-    sequence; its size is bounded by the fixture calendar (one match per
-    pair of teams and venue), and it is processed as one group per season.
-    """
-    teams = decode.bootstrap_teams(spark, data_dir).select(
-        F.lit("team").alias("kind"), F.col("team_id").alias("team_h"))
-    matches = finished_matches(spark, data_dir).select(
-        F.lit("match").alias("kind"), "team_h", "team_a", "team_h_score", "team_a_score",
-        "kickoff_time", "fixture_id")
-    rows = teams.unionByName(matches, allowMissingColumns=True).withColumn("season", F.lit(1))
-    rated = rows.groupBy("season").applyInPandas(
-        _elo_season, "team_id int, rating double, matches int")
-    known = decode.bootstrap_teams(spark, data_dir).select("team_id")
-    return rated.join(known, "team_id", "left_semi")
-
-
 def squad_fixture_outlook(spark: SparkSession, data_dir: str, gameweek: int = 30) -> DataFrame:
     picks = decode.squad_picks(spark, data_dir, manager_id=OWN_MANAGER_ID, gameweeks=[gameweek])
     current = decode.current_bootstrap(spark, data_dir)

@@ -43,7 +43,7 @@ def request_plan(spark: SparkSession, tracked: DataFrame, gameweeks: list[int] |
     selected gameweek and tracked manager a picks request.
     """
     base = base_url.rstrip("/")
-    gws = sorted(set(int(g) for g in (gameweeks or range(1, last_gameweek + 1))))
+    gws = sorted(set(int(g) for g in (range(1, last_gameweek + 1) if gameweeks is None else gameweeks)))
     events = sorted({g + k for g in gws for k in range(1, horizon + 1) if g + k <= last_gameweek})
     no_gw, no_mgr = F.lit(None).cast("int"), F.lit(None).cast("bigint")
     boot = spark.range(1).select(F.lit("bootstrap").alias("feed"), no_gw.alias("gameweek"),

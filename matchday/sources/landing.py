@@ -47,26 +47,6 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str,
     return to_response_shape(raw, feed, extra)
 
 
-# Most tasks a small landing table is spread over before parsing.
-MAX_SPREAD = 256
-
-
-def spread(replies: DataFrame) -> DataFrame:
-    """Spread replies over more tasks before bodies are parsed.
-
-    A landing table stored as few large row groups scans as few tasks, and
-    parsing JSON bodies is the expensive step.  When the scan has fewer
-    splits than the cluster has cores, the replies are hash-partitioned by
-    ``response_id`` (deterministic, so a retried task sees the same rows)
-    into at most ``MAX_SPREAD`` partitions, since such tables are small.
-    Large inputs already scan as many splits and are left alone.
-    """
-    cores = replies.sparkSession.sparkContext.defaultParallelism
-    if replies.rdd.getNumPartitions() >= cores:
-        return replies
-    return replies.repartition(min(cores, MAX_SPREAD), "response_id")
-
-
 def to_response_shape(raw: DataFrame, feed: str,
                       extra: tuple[str, ...] = ()) -> DataFrame:
     """Project a landing table onto the common response columns."""
@@ -88,7 +68,7 @@ def to_response_shape(raw: DataFrame, feed: str,
 
 def read_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four landing tables as one DataFrame in the common shape."""
-    frames = [spread(read_feed(spark, data_dir, feed)) for feed in FEED_TABLES]
+    frames = [read_feed(spark, data_dir, feed) for feed in FEED_TABLES]
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -178,9 +178,8 @@ def replace_table_gameweeks(spark: SparkSession, rows: DataFrame, table: str,
 
 
 def read_typed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a stored table with the columns and types of ``like``."""
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+    """Read a stored table with the columns and types of ``like``; it may hold no files yet."""
+    return spark.read.schema(like.schema).parquet(path).select(like.columns)
 
 
 def merge_latest(rows: DataFrame, path: str, keys: list[str], partition_by: list[str],

@@ -62,3 +62,16 @@ def test_object_fields_handles_nesting_and_quotes():
     s = "OBJECT<a: BIGINT, `b, c`: STRING, d: OBJECT<x: DECIMAL(3,1), y: ARRAY<BIGINT>>, e: VOID>"
     assert object_fields(s) == [("a", "BIGINT"), ("b, c", "STRING"),
                                 ("d", "OBJECT<x: DECIMAL(3,1), y: ARRAY<BIGINT>>"), ("e", "VOID")]
+
+
+def test_metrics_take_plain_decimals_only(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from matchday.operators.decode import parse_metric
+
+    good = spark.createDataFrame([("1.5",), ("-2",), ("",), (None,)], "v string")
+    assert [r[0] for r in good.select(parse_metric(F.col("v"), "threat")).collect()] == [1.5, -2.0, None, None]
+    for junk in ("NaN", "Infinity", "12d"):
+        with pytest.raises(PySparkException):
+            spark.createDataFrame([(junk,)], "v string").select(parse_metric(F.col("v"), "threat")).collect()

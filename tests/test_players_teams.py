@@ -1,4 +1,4 @@
-"""Player and team jobs against reference SQL, and Elo against a plain loop."""
+"""Player and team jobs against reference SQL."""
 
 from __future__ import annotations
 
@@ -32,28 +32,6 @@ def test_matches_reference_sql(spark, sf_small, name, job, sql):
     assert_same(job(spark, sf_small), sf_small, sql)
 
 
-def test_elo_matches_plain_loop(spark, sf_small):
-    """Ratings equal a straightforward sequential replay of the finished matches."""
-    got = {r.team_id: (r.rating, r.matches) for r in teams.team_elo(spark, sf_small).collect()}
-    matches = duckdb_result(sf_small, "WITH" + players_sql.SNAPSHOTS +
-                            " SELECT * FROM finished ORDER BY kickoff_time, fixture_id")
-    team_ids = duckdb_result(sf_small, "WITH" + players_sql.SNAPSHOTS + " SELECT team_id FROM teams")
-    rating = {int(t): 1500.0 for t in team_ids.team_id}
-    played = {int(t): 0 for t in team_ids.team_id}
-    for m in matches.itertuples():
-        h, a = int(m.team_h), int(m.team_a)
-        e = 1 / (1 + 10 ** ((rating[a] - rating[h]) / 400))
-        s = 1.0 if m.team_h_score > m.team_a_score else 0.5 if m.team_h_score == m.team_a_score else 0.0
-        rating[h] += 20 * (s - e)
-        rating[a] -= 20 * (s - e)
-        played[h] += 1
-        played[a] += 1
-    assert set(got) == set(rating)
-    for t in rating:
-        assert got[t][0] == pytest.approx(rating[t], abs=1e-9)
-        assert got[t][1] == played[t]
-
-
 def test_dream_team_is_best_legal_eleven(spark, sf_small):
     """The best eleven equals an exhaustive search over formations on the same points."""
     got = {r.gameweek: r.best_points for r in players.dream_team_points(spark, sf_small).collect()}

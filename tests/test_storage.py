@@ -105,3 +105,15 @@ def test_current_reply_store_is_order_independent(spark, sf_small, root):
     a, b = ops.read_store(spark, first), ops.read_store(spark, second)
     assert _rows(a) == _rows(b)
     assert a.count() == a.select("gameweek", "manager_id").distinct().count()
+
+
+def test_first_batch_without_rows_leaves_a_readable_store(spark, tmp_path):
+    from matchday.sources.storage import merge_latest
+
+    # Made-up replies: an empty first batch, then one row.
+    rows = spark.createDataFrame([(1, 7, 2, 5)], "id long, gameweek int, response_id long, fetched_at long")
+    path = f"{tmp_path}/points"
+    merge_latest(rows.limit(0), path, ["id"], ["gameweek"])
+    merge_latest(rows, path, ["id"], ["gameweek"])
+    merge_latest(rows, path, ["id"], ["gameweek"])
+    assert spark.read.parquet(path).count() == 1
