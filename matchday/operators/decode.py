@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.schemas import (BOOTSTRAP_SCHEMA, FIXTURES_SCHEMA, LIVE_SCHEMA,
                                  PICKS_SCHEMA, REQUIRED_PICK_FIELDS, STRING_METRICS)
+from ..sources.landing import read_feed
+from ..sources.storage import ALWAYS_NULL
 from .validation import classified_feed, current_feed, latest_per_key
 
 # ---------------------------------------------------------------- bootstrap
@@ -246,7 +248,7 @@ def _kind_of_type(type_string: str) -> str:
 def _spark_type(key: str, kind: str) -> str:
     if key in STRING_METRICS:
         return "STRING"
-    return {"integer": "BIGINT", "decimal": "DOUBLE", "boolean": "BOOLEAN"}.get(kind, "STRING")
+    return {"integer": "BIGINT", "decimal": "DOUBLE", "boolean": "BOOLEAN", "null": "VOID"}.get(kind, "STRING")
 
 
 # A plain decimal number; Spark would also read NaN, Infinity and 12d as doubles.
@@ -264,16 +266,20 @@ def parse_metric(value: Column, name: str) -> Column:
 
 def typed_stats(elements: DataFrame, schema: list[tuple[str, str]],
                 reserved: list[str] | tuple[str, ...] = ("id", "gameweek")) -> DataFrame:
-    """id, gameweek and one typed column per statistics key."""
+    """id, gameweek and one typed column per statistics key.
+
+    A key of type VOID, null throughout, is a text column marked as such.
+    """
     clash = [k for k, _ in schema if k in set(reserved)]
     if clash:
         raise ValueError(f"statistics keys clash with fixed columns: {', '.join(clash)}")
-    struct = ", ".join(f"`{k}`: {t}" for k, t in schema)
+    struct = ", ".join(f"`{k}`: {'STRING' if t == 'VOID' else t}" for k, t in schema)
     decoded = elements.select("id", "gameweek", F.from_json("stats", f"STRUCT<{struct}>").alias("s"))
     cols = []
     for key, spark_type in schema:
         c = F.col("s").getField(key)
-        cols.append((parse_metric(c, key) if key in STRING_METRICS else c).alias(key))
+        marks = {"metadata": {ALWAYS_NULL: True}} if spark_type == "VOID" else {}
+        cols.append((parse_metric(c, key) if key in STRING_METRICS else c).alias(key, **marks))
     return decoded.select("id", "gameweek", *cols)
 
 
@@ -352,6 +358,21 @@ def current_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.withColumn("void", squad_void(F.col("p.picks")))
 
 
+def fail_on_picks_outage(spark: SparkSession, data_dir: str, manager_id: int, stats: DataFrame) -> DataFrame:
+    """``stats``, failing for a gameweek whose picks were fetched but never answered with JSON.
+
+    "Not found" is an answer: the manager had no squad.  An error page is not, and
+    taking it for one would overwrite a stored squad with nulls.
+    """
+    own = read_feed(spark, data_dir, "picks").where(F.col("manager_id") == manager_id)
+    outages = (own.groupBy("gameweek").agg(F.count(F.try_parse_json("body")).alias("answers"))
+               .where("answers = 0").select("gameweek", F.lit(True).alias("__outage")))
+    failing = F.when(F.col("__outage"), F.raise_error(F.concat(
+        F.lit("no picks reply is JSON for gameweek "), F.col("gameweek").cast("string")))).otherwise(F.col("gameweek"))
+    return (stats.join(F.broadcast(outages), "gameweek", "left")
+            .withColumn("gameweek", failing).select(*[f"`{c}`" for c in stats.columns]))
+
+
 def squad_void(picks: Column) -> Column:
     """True when the squad cannot be used as a whole."""
     missing = F.exists(picks, lambda p: _any_null(p))

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_shape import with_reason
-from ..sources.landing import FEED_TABLES, REQUEST_KEY, read_feed
-
+from ..sources.landing import FEED_TABLES, REQUEST_KEY, read_feed, read_table
 
 
 def fetch_order():
@@ -84,6 +83,22 @@ def current_feed(spark: SparkSession, data_dir: str, feed: str,
                                 fail_without_usable=fail_without_usable, what=feed)
 
 
+def store_validated(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Store every reply once with its verdict, and return the verdicts.
+
+    ``out_dir`` gets a landing table for each feed, with ``usable`` and ``reason``
+    added, that the decoders read like the tables in ``data_dir``, and the side
+    table ``quarantined_responses``.
+    """
+    for feed, table in FEED_TABLES.items():
+        replies = with_reason(read_table(spark, data_dir, table).dropDuplicates(["response_id"]), feed)
+        replies.write.mode("overwrite").parquet(f"{out_dir}/{table}.parquet")
+    verdicts = mark_current(reduce(DataFrame.unionByName, [
+        read_feed(spark, out_dir, feed, ("usable", "reason")).drop("body") for feed in FEED_TABLES]))
+    verdicts.where("not usable").write.mode("overwrite").parquet(f"{out_dir}/quarantined_responses")
+    return verdicts
+
+
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed reply, once, classified usable or quarantined.
 
@@ -92,10 +107,11 @@ def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     frames = [classified_feed(spark, data_dir, feed) for feed in FEED_TABLES]
     classified = reduce(DataFrame.unionByName, frames)
-    distinct = latest_per_key(
-        classified.select("feed", "response_id", "gameweek", "manager_id",
-                          "fetched_at", "status", "usable", "reason"),
-        ["feed", "response_id"])
+    return mark_current(latest_per_key(classified.drop("body"), ["feed", "response_id"]))
+
+
+def mark_current(distinct: DataFrame) -> DataFrame:
+    """Add ``current``: the reply is the latest usable one of its request."""
     current = (distinct.where("usable")
                .groupBy(*[F.col(k).alias(f"__{k}") for k in REQUEST_KEY])
                .agg(F.max(fetch_order()).response_id.alias("current_id")))

@@ -10,27 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.schemas import SQUAD_COLUMNS
 from ..operators import decode, schedule, summary as summary_ops
-from ..operators.validation import response_validation as validate_all
+from ..operators.validation import store_validated
 from ..session import fresh_dir
 from ..sources import landing, storage
 from .season import HORIZON, LAST_GAMEWEEK, OWN_MANAGER_ID, read_summary, run_summary
 
 
 def landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed reply once per feed, with the number of copies loaded."""
-    return landing.landing_dedup(spark, data_dir)
+    """Store landing tables that hold each reply once, and return them with the copies loaded."""
+    return landing.write_dedup_tables(spark, data_dir, fresh_dir(spark, "landing_dedup"))
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct reply classified usable or quarantined, with the current flag."""
-    return validate_all(spark, data_dir)
-
-
-def write_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Store quarantined replies with their reason and usable replies for decoding."""
-    result = validate_all(spark, data_dir)
-    result.write.mode("overwrite").partitionBy("usable").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    """Store every distinct reply with its verdict, usable or quarantined, and return the verdicts."""
+    return store_validated(spark, data_dir, fresh_dir(spark, "validated"))
 
 
 def bootstrap_players(spark: SparkSession, data_dir: str) -> DataFrame:

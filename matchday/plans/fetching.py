@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import fresh_dir, stored
 from ..sources import fetch, landing
 from .season import HORIZON, LAST_GAMEWEEK
 
 
 def fetch_request_plan(spark: SparkSession, data_dir: str,
                        base_url: str = fetch.DEFAULT_BASE_URL) -> DataFrame:
-    """Requests for every gameweek and every tracked manager, one row per URL."""
+    """Store the requests for every gameweek and tracked manager, one row per URL, and return them."""
     tracked = landing.read_table(spark, data_dir, "tracked_managers")
-    return fetch.request_plan(spark, tracked, list(range(1, LAST_GAMEWEEK + 1)), HORIZON,
+    plan = fetch.request_plan(spark, tracked, list(range(1, LAST_GAMEWEEK + 1)), HORIZON,
                               base_url, LAST_GAMEWEEK)
+    return stored(plan, "requests")
 
 
 def fetch_payloads(spark: SparkSession, data_dir: str,
                    base_url: str = fetch.DEFAULT_BASE_URL) -> DataFrame:
-    """Fetch the planned requests from the API and return the landed replies.
+    """Fetch the stored requests from the API, land the replies once and return them.
 
     Without network access every reply lands with a null status and the
     connection error, which is what a failed fetch looks like downstream.
     """
-    return fetch.fetch(fetch_request_plan(spark, data_dir, base_url), timeout=10.0)
+    replies = fetch.fetch(fetch_request_plan(spark, data_dir, base_url), timeout=10.0)
+    return fetch.land(replies, fresh_dir(spark, "landing"))

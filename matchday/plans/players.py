@@ -163,7 +163,8 @@ def gw_summary_as_of(spark: SparkSession, data_dir: str,
               .join(teams, ["response_id", "team_id"], "left")
               .select("gameweek", "id", "team_id", "team_name"))
     stats = decode.live_stats(spark, data_dir, schema=[("total_points", "BIGINT")])
-    wide = schedule.upcoming(decode.fixtures_feed(spark, data_dir),
+    events = list(range(2, last_gameweek + 1))
+    wide = schedule.upcoming(decode.fixtures_feed(spark, data_dir, fail_without_usable=True, events=events),
                              decode.snapshot_teams(current).drop("response_id"))
     return (stats.join(F.broadcast(placed), ["gameweek", "id"], "left")
             .join(F.broadcast(wide), ["gameweek", "team_id"], "left")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.schemas import fixed_summary_columns
 from ..operators import decode, schedule, summary as summary_ops
-from ..operators.validation import response_validation
+from ..operators.validation import store_validated
 from ..session import shared_dir
 from ..sources import storage
 
@@ -33,7 +33,8 @@ def summary(spark: SparkSession, data_dir: str, manager_id: int = OWN_MANAGER_ID
     squad from ``manager_id``'s current picks, and ``team_to_play_k`` from
     the current fixture list of event gameweek+k (k <= horizon, event <=
     ``last_gameweek``).  A needed live, fixtures or bootstrap request whose
-    replies are all unusable fails the job; so does a fixture opponent that
+    replies are all unusable fails the job; so do picks of a played gameweek
+    that were only ever answered by error pages, a fixture opponent that
     is not a known team, a malformed metric, and a statistics key named like
     a fixed column.
     """
@@ -45,6 +46,7 @@ def summary(spark: SparkSession, data_dir: str, manager_id: int = OWN_MANAGER_ID
     teams = decode.snapshot_teams(current_boot).drop("response_id")
     stats = decode.live_stats(spark, data_dir, schema=stats_schema,
                               reserved=fixed_summary_columns(horizon), gameweeks=gws)
+    stats = decode.fail_on_picks_outage(spark, data_dir, manager_id, stats)
     own = decode.squad_picks(spark, data_dir, manager_id=manager_id, gameweeks=gws)
     events = schedule.needed_events(gws, horizon, last_gameweek)
     fixtures = decode.fixtures_feed(spark, data_dir, fail_without_usable=True, events=events)
@@ -81,7 +83,7 @@ def read_summary(spark: SparkSession, root: str, season: str | int,
     """The stored summary (or one gameweek of it) in summary column order."""
     path = summary_path(root, season)
     stored = storage.read_dataset(spark, path, gameweek)
-    return stored.select(*ordered_summary_columns(spark, path, stored.columns))
+    return stored.select(*ordered_summary_columns(spark, path, stored.columns, gameweek=gameweek))
 
 
 def backfill(spark: SparkSession, data_dir: str, root: str, season: str | int,
@@ -101,7 +103,8 @@ def resume_summary(spark: SparkSession, data_dir: str, root: str, season: str |
                    horizon: int = HORIZON) -> list[int]:
     """Finish a summary run that stopped part way.
 
-    A partition counts as finished once its write committed (commit log).
+    A partition counts as finished if its last logged write finished and all
+    the rows it left are still there.
     Every selected gameweek not finished is recomputed, which replaces any
     partial partition; finished ones are not touched.  Returns the gameweeks
     recomputed (empty when nothing was left to do).
@@ -119,14 +122,14 @@ def season_table_name(season: str | int) -> str:
 
 
 def ordered_summary_columns(spark: SparkSession, path: str, columns: list[str],
-                            horizon: int = HORIZON) -> list[str]:
-    """Summary column order for a merged read of all partitions.
+                            horizon: int = HORIZON, gameweek: int | None = None) -> list[str]:
+    """Summary column order for a read of ``gameweek``, or of all partitions merged.
 
-    Statistics columns follow the latest stored partition, then any that
+    Statistics columns follow that partition, or the latest, then any that
     only older partitions have.
     """
     fixed = fixed_summary_columns(horizon)
-    latest = storage.stored_gameweeks(spark, path)
+    latest = storage.stored_gameweeks(spark, path) if gameweek is None else [gameweek]
     preferred: list[str] = []
     if latest:
         newest = spark.read.parquet(f"{path}/gameweek={latest[-1]}").columns
@@ -171,13 +174,11 @@ def refresh_season(spark: SparkSession, data_dir: str, root: str, season: str |
                    table_location: str | None = None) -> DataFrame:
     """The whole weekly chain, from landed replies to the published season table.
 
-    Validates every reply and stores the quarantine and the usable replies,
-    overwrites the player dimension, writes one summary partition per played
+    Stores every reply with its verdict and decodes from there, overwrites the player dimension, writes one summary partition per played
     gameweek and publishes the season table.  Any failing step fails the run.
     """
-    validation = response_validation(spark, data_dir)
     validated = storage.dataset_path(root, season, "validated_responses")
-    validation.write.mode("overwrite").partitionBy("usable").parquet(validated)
-    write_player_info(spark, data_dir, root, season)
-    run_summary(spark, data_dir, root, season, manager_id, gameweeks, horizon)
+    store_validated(spark, data_dir, validated)
+    write_player_info(spark, validated, root, season)
+    run_summary(spark, validated, root, season, manager_id, gameweeks, horizon)
     return publish_season(spark, root, season, table, table_location)

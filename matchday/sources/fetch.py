@@ -20,10 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
+from .landing import FEED_TABLES
+
 DEFAULT_BASE_URL = "https://fantasy-feed.invalid/api"
 PLAN_COLUMNS = ["feed", "gameweek", "manager_id", "url"]
-LANDED_SCHEMA = ("response_id BIGINT, feed STRING, gameweek INT, manager_id BIGINT, url STRING, "
-                 "fetched_at TIMESTAMP, status INT, body STRING, error STRING")
 
 Transport = Callable[[str, float], tuple]
 
@@ -111,6 +112,16 @@ def fetch(requests: DataFrame, transport: Transport | None = None, tasks: int |
     return fetched.select(F.xxhash64("url", "fetched_at").alias("response_id"), "*")
 
 
-def land(replies: DataFrame, path: str) -> None:
-    """Append landed replies, one folder per feed."""
-    replies.write.mode("append").partitionBy("feed").parquet(path)
+def land(replies: DataFrame, folder: str) -> DataFrame:
+    """Append replies to the landing tables in ``folder``, where the decoders read them.
+
+    The replies are stored first, so every URL is fetched once; they are
+    returned with the errors of failed fetches, which land with a null status.
+    """
+    landed = stored(replies, "fetched")
+    for feed, table in FEED_TABLES.items():
+        keys = {"bootstrap": [], "picks": ["manager_id", "gameweek"]}.get(feed, ["gameweek"])
+        rows = landed.where(F.col("feed") == feed).select(
+            "response_id", *keys, "url", "fetched_at", F.current_timestamp().alias("ingested_at"), "status", "body")
+        (rows if feed == "picks" else rows.drop("ingested_at")).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    return landed

@@ -22,10 +22,6 @@ FEED_TABLES = {
     "picks": "pick_responses",
 }
 
-# Columns of the common response shape, in order.
-RESPONSE_COLUMNS = ["feed", "response_id", "gameweek", "manager_id",
-                    "fetched_at", "status", "body"]
-
 # Request key of every feed: gameweek is null for bootstrap, manager_id is
 # null except for picks.
 REQUEST_KEY = ["feed", "gameweek", "manager_id"]
@@ -73,28 +69,23 @@ def read_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_loads(responses: DataFrame) -> DataFrame:
-    """Collapse rows loaded twice: one row per (feed, response_id).
+    """Collapse rows of a landing table loaded twice: one row per response_id.
 
     Rows sharing a response_id are identical, so any representative is the
     row; ``copies`` counts the loads.  The aggregation combines map-side, so
     a response loaded many times costs one row in the shuffle per task.
     """
-    payload = [c for c in responses.columns if c not in ("feed", "response_id")]
+    payload = [c for c in responses.columns if c != "response_id"]
     return (responses
-            .groupBy("feed", "response_id")
+            .groupBy("response_id")
             .agg(F.first(F.struct(*payload)).alias("r"),
                  F.count(F.lit(1)).cast("int").alias("copies"))
-            .select("feed", "response_id", "r.*", "copies"))
-
-
-def landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed response once, with the number of times it was loaded."""
-    return dedup_loads(read_all_feeds(spark, data_dir)).select(
-        *RESPONSE_COLUMNS, "copies")
+            .select("response_id", "r.*", "copies"))
 
 
-def write_dedup_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write de-duplicated landing tables, one folder per feed."""
-    deduped = landing_dedup(spark, data_dir)
-    (deduped.write.mode("overwrite").partitionBy("feed")
-     .parquet(f"{out_dir.rstrip('/')}/landing_dedup"))
+def write_dedup_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the landing tables to ``out_dir`` with each reply once; return them in the common shape."""
+    for table in FEED_TABLES.values():
+        dedup_loads(read_table(spark, data_dir, table)).write.parquet(f"{out_dir}/{table}.parquet")
+    written = [read_feed(spark, out_dir, feed, ("copies",)) for feed in FEED_TABLES]
+    return reduce(DataFrame.unionByName, written)

@@ -4,22 +4,30 @@ Layout under a storage root::
 
     {root}/{season}/player_info/            snapshot, replaced whole
     {root}/{season}/gw_summary/gameweek=N/  one partition per gameweek
-    {root}/{season}/gw_summary_commits/     one row per committed partition write
+    {root}/{season}/gw_summary_commits/     one row per start and end of a partition write
 
 Gameweek partitions are written with dynamic partition overwrite: a write
 replaces exactly the partitions it has rows for and leaves every other
-partition alone, and a gameweek without rows touches nothing.  After each
-write job commits, the written gameweeks are appended to the commit log; a
-restarted run uses the log to tell finished partitions from partial ones.
+partition alone, and a gameweek without rows touches nothing.  The commit log
+says when each write started and how many rows it left when it finished; a
+restarted run uses it to tell finished partitions from partial ones.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_LOG = "gameweek INT, state STRING, n_rows BIGINT, logged_at TIMESTAMP"
+# Column metadata of statistics that no reply of the run gives a value.
+ALWAYS_NULL = "always_null"
 
 
 def dataset_path(root: str, season: str | int, name: str) -> str:
@@ -39,31 +47,63 @@ def commits_path(path: str) -> str:
     return f"{path.rstrip('/')}_commits"
 
 
+def counting_gameweeks(df: DataFrame, gameweeks: list[int]) -> tuple[DataFrame, Observation]:
+    """``df``, and its number of rows per gameweek, known once it has been written."""
+    counts = Observation()
+    return df.observe(counts, *[F.count_if(F.col("gameweek") == g).alias(str(g)) for g in gameweeks]), counts
+
+
 def write_gameweeks(df: DataFrame, path: str, gameweeks: list[int]) -> list[int]:
     """Replace the partitions of the selected gameweeks that ``df`` has rows for.
 
-    The write is one job.  Partitions are swapped in at job commit, so a
-    failed job leaves every stored partition as it was.  Afterwards the
-    selected gameweeks present in storage are recorded in the commit log and
-    returned; a selected gameweek without rows keeps its stored partition.
+    The write is one job, logged before it starts and after it finishes, so a
+    restart can tell a whole partition from one that a stopped run left.  A
+    selected gameweek without rows keeps its stored partition.  Statistics that
+    were null throughout have no known type and are left out.  Returns the
+    selected gameweeks present in storage afterwards.
     """
+    if not gameweeks:
+        return []
     spark = df.sparkSession
-    (df.write.mode("overwrite")
+    before = finished_rows(spark, path)
+    log_write(spark, path, "started", dict.fromkeys(gameweeks))
+    typed = df.select([f"`{f.name}`" for f in df.schema if not f.metadata.get(ALWAYS_NULL)])
+    rows, counts = counting_gameweeks(typed, gameweeks)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("gameweek")
      .parquet(path))
-    written = stored_gameweeks(spark, path, among=gameweeks)
-    record_commits(spark, path, written)
-    return written
+    stored = stored_rows(spark, path)
+    written = {g: stored[g] for g in gameweeks if counts.get.get(str(g))}
+    kept = {g: before[g] for g in gameweeks if g in before and g not in written}
+    log_write(spark, path, "finished", written | kept)
+    return sorted(g for g in set(gameweeks) if g in stored)
 
 
-def record_commits(spark: SparkSession, path: str, gameweeks: list[int]) -> None:
-    if not gameweeks:
+def log_write(spark: SparkSession, path: str, state: str, rows: dict[int, int | None]) -> None:
+    if not rows:
         return
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    log = spark.createDataFrame([(int(g), now) for g in gameweeks],
-                                "gameweek INT, committed_at TIMESTAMP")
-    log.write.mode("append").parquet(commits_path(path))
+    now = datetime.now(timezone.utc)
+    log = spark.createDataFrame([(int(g), state, n, now) for g, n in rows.items()], COMMIT_LOG)
+    log.coalesce(1).write.mode("append").parquet(commits_path(path))
+
+
+def finished_rows(spark: SparkSession, path: str) -> dict[int, int]:
+    """The gameweeks whose last logged write finished, with the rows it left."""
+    log = commits_path(path)
+    if not path_exists(spark, log):
+        return {}
+    last = spark.read.schema(COMMIT_LOG).parquet(log).groupBy("gameweek").agg(
+        F.max_by(F.struct("state", "n_rows"), "logged_at").alias("last"))
+    return {r.gameweek: r.n_rows for r in last.select("gameweek", "last.*").where("state = 'finished'").collect()}
+
+
+def stored_rows(spark: SparkSession, path: str) -> dict[int, int]:
+    """The number of rows in each stored gameweek partition."""
+    if not path_exists(spark, path):
+        return {}
+    counts = spark.read.schema("gameweek INT").parquet(path).groupBy("gameweek").count()
+    return {r.gameweek: r["count"] for r in counts.collect()}
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -96,24 +136,47 @@ def stored_gameweeks(spark: SparkSession, path: str, among: list[int] | None = N
 
 
 def committed_gameweeks(spark: SparkSession, path: str) -> list[int]:
-    """Gameweeks whose latest write finished, from the commit log."""
-    log = commits_path(path)
-    if not path_exists(spark, log):
-        return []
-    rows = spark.read.parquet(log).select("gameweek").distinct().collect()
-    return sorted(r.gameweek for r in rows)
+    """Gameweeks whose last write finished and whose partition still has all its rows."""
+    stored = stored_rows(spark, path)
+    return sorted(g for g, n in finished_rows(spark, path).items() if stored.get(g) == n)
 
 
 def read_dataset(spark: SparkSession, path: str, gameweek: int | None = None) -> DataFrame:
     """Read a gameweek dataset, all partitions merged by column name.
 
-    With ``gameweek`` the filter on the partition column prunes the scan to
-    that one directory.
+    A column that is whole numbers in one partition and decimals in another is
+    read as decimals; any other mix as text.  With ``gameweek`` only that
+    partition's folder is opened.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(path)
     if gameweek is not None:
-        df = df.where(F.col("gameweek") == F.lit(gameweek))
-    return df
+        return spark.read.option("basePath", path).parquet(f"{path}/gameweek={int(gameweek)}")
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    return read_widened(spark, path)
+
+
+def read_widened(spark: SparkSession, path: str) -> DataFrame:
+    """Read partitions whose column types differ, each column in a type that holds them all."""
+    alike: dict[str, list[str]] = {}
+    types: dict[str, T.DataType] = {}
+    for g in stored_gameweeks(spark, path):
+        folder = f"{path}/gameweek={g}"
+        schema = spark.read.parquet(folder).schema
+        alike.setdefault(schema.simpleString(), []).append(folder)
+        for field in schema:
+            types[field.name] = wider(types.get(field.name, field.dataType), field.dataType)
+    parts = [spark.read.option("basePath", path).parquet(*folders) for folders in alike.values()]
+    cast = [p.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) if c in types else c for c in p.columns]) for p in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cast)
+
+
+def wider(a: T.DataType, b: T.DataType) -> T.DataType:
+    if a == b:
+        return a
+    return T.DoubleType() if {a, b} == {T.LongType(), T.DoubleType()} else T.StringType()
 
 
 def quoted(table: str) -> str:
@@ -160,23 +223,41 @@ def replace_table_gameweeks(spark: SparkSession, rows: DataFrame, table: str,
     rows of ``rows`` for it: keys in both are replaced, new keys inserted and
     keys no longer present deleted; other gameweeks are not touched.  Each
     gameweek partition is replaced as a unit, so merging the same rows again
-    changes nothing.
+    changes nothing.  Columns that the table lacks are added to it.
     """
+    gameweeks = sorted({int(g) for g in gameweeks})
+    if not gameweeks:
+        return
+    known = {c.lower() for c in spark.table(quoted(table)).columns}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {quoted(table)} ADD COLUMNS ({', '.join(new)})")
     target = spark.table(quoted(table))
     columns = target.columns
-    scoped = rows.where(F.col("gameweek").isin([int(g) for g in gameweeks]))
-    aligned = scoped.select(*[F.col(c).cast(target.schema[c].dataType) if c in rows.columns
-                              else F.lit(None).cast(target.schema[c].dataType).alias(c)
-                              for c in columns])
+    scoped, counts = counting_gameweeks(rows.where(F.col("gameweek").isin(gameweeks)), gameweeks)
+    aligned = scoped.select(*[exact_cast(rows, f) for f in target.schema])
     with overwrite_mode(spark, "dynamic"):
         aligned.write.mode("overwrite").insertInto(quoted(table))
-    present = {r.gameweek for r in scoped.select("gameweek").distinct().collect()}
+    present = {g for g in gameweeks if counts.get.get(str(g))}
     data_columns = ", ".join(f"`{c}`" for c in columns if c != "gameweek")
-    for g in sorted(set(int(x) for x in gameweeks) - present):
+    for g in sorted(set(gameweeks) - present):
         spark.sql(f"INSERT OVERWRITE TABLE {quoted(table)} PARTITION (gameweek = {g}) "
                   f"SELECT {data_columns} FROM {quoted(table)} WHERE false")
 
 
+def exact_cast(rows: DataFrame, field: T.StructField) -> Column:
+    """The column of ``rows`` for a table's ``field``; a value that its type cannot hold fails the job."""
+    if field.name not in rows.columns:
+        return F.lit(None).cast(field.dataType).alias(field.name)
+    value, given = F.col(f"`{field.name}`"), rows.schema[field.name].dataType
+    if given == field.dataType:
+        return value
+    cast = value.try_cast(field.dataType)
+    lost = ~cast.try_cast(given).eqNullSafe(value)
+    return F.when(lost, F.raise_error(F.lit(f"{field.name} no longer fits the table's type; publish the season again"))
+                  ).otherwise(cast).alias(field.name)
+
+
 def read_typed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a stored table with the columns and types of ``like``; it may hold no files yet."""
     return spark.read.schema(like.schema).parquet(path).select(like.columns)

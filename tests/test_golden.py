@@ -14,7 +14,9 @@ from datetime import datetime, timedelta
 import pandas as pd
 import pytest
 
+from matchday.operators.validation import store_validated
 from matchday.plans import season
+from matchday.sources import fetch
 from matchday.functions.schemas import STRING_METRICS
 
 TEAMS = [{"id": 1, "name": "Alder"}, {"id": 2, "name": "Birch"},
@@ -182,3 +184,36 @@ def test_null_team_ids_do_not_match(spark):
     case["teams"].append({"id": None, "name": "Nowhere"})
     rows = _selected(_summary(spark, case))
     assert all(r[5] is None for r in rows if r[1] == 12)
+
+
+def test_error_pages_are_not_an_empty_squad(spark):
+    case = _case()
+    case["picks"][1] = "<html>Bad gateway</html>"
+    with pytest.raises(Exception, match="no picks reply is JSON for gameweek 1"):
+        _summary(spark, case).collect()
+    assert _summary(spark, case, gameweeks=[2]).count() == 2
+
+
+def test_from_requests_to_summary(spark, tmp_path):
+    source = _land(_case())
+    names = ["bootstrap_responses", "live_responses", "fixture_responses", "pick_responses"]
+    replies = {r.url: r.body for name in names for r in pd.read_parquet(f"{source}/{name}.parquet").itertuples()}
+    tracked = spark.createDataFrame([(1, None)], "manager_id long, removed_at timestamp")
+    plan = fetch.request_plan(spark, tracked, [1, 2, 3, 38])
+
+    def transport(url, timeout):
+        return (200, replies[url], None) if url in replies else (404, '{"detail": "Not found."}', None)
+
+    landed = fetch.land(fetch.fetch(plan, transport, tasks=2), str(tmp_path))
+    assert landed.count() == plan.count()
+    got = _selected(season.summary(spark, str(tmp_path), manager_id=1, gameweeks=[1, 2, 3, 38]))
+    assert [r[:3] + r[4:] for r in got] == [r[:3] + r[4:] for r in EXPECTED]
+
+
+def test_stored_verdicts_can_be_decoded(spark, tmp_path):
+    case = _case()
+    case["raw"][("live", 3)] = "<html>Bad gateway</html>"
+    verdicts = store_validated(spark, _land(case), str(tmp_path))
+    assert [(r.feed, r.gameweek, r.reason) for r in verdicts.where("not usable").collect()] == [("live", 3, "not_json")]
+    assert spark.read.parquet(f"{tmp_path}/quarantined_responses").count() == 1
+    assert season.summary(spark, str(tmp_path), manager_id=1, gameweeks=[1, 2]).count() == 7

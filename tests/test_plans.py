@@ -34,8 +34,8 @@ def test_scoring_reuses_squad_partitioning(spark, sf_small):
 def test_partition_read_prunes(spark, sf_small):
     root = tempfile.mkdtemp(prefix="matchday-plan-")
     season.run_summary(spark, sf_small, root, 2026, gameweeks=[16, 17])
-    plan = _plan(storage.read_dataset(spark, season.summary_path(root, 2026), 17))
-    assert "PartitionFilters: [isnotnull(gameweek" in plan and "(gameweek#" in plan
+    part = storage.read_dataset(spark, season.summary_path(root, 2026), 17)
+    assert part.inputFiles() and all("/gameweek=17/" in f for f in part.inputFiles())
 
 
 def test_current_reply_selection_combines_before_the_shuffle(spark, sf_small):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 import pytest
@@ -85,8 +86,7 @@ def test_publish_truncates_and_merge_replaces_gameweeks(spark, sf_small, root):
 def test_partition_read_prunes_to_one_gameweek(spark, sf_small, root):
     season.run_summary(spark, sf_small, root, 2026, gameweeks=[16, 17])
     part = ops.summary_partition(spark, root, 2026, 17)
-    plan = part._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "gameweek" in plan
+    assert part.inputFiles() and all("/gameweek=17/" in f for f in part.inputFiles())
     expected = season.summary(spark, sf_small, gameweeks=[17])
     assert part.columns == expected.columns
     assert _rows(part) == _rows(expected)
@@ -117,3 +117,44 @@ def test_first_batch_without_rows_leaves_a_readable_store(spark, tmp_path):
     merge_latest(rows, path, ["id"], ["gameweek"])
     merge_latest(rows, path, ["id"], ["gameweek"])
     assert spark.read.parquet(path).count() == 1
+
+
+def _week(spark, gameweek, goals, **more):
+    """One made-up summary row; ``goals`` is a SQL literal."""
+    columns = ", ".join([f"{v} AS {k}" for k, v in more.items()] + [f"{goals} AS goals"])
+    return spark.sql(f"SELECT 1L AS id, {gameweek} AS gameweek, {columns}")
+
+
+def test_partitions_of_separate_runs_merge(spark, root):
+    path = season.summary_path(root, 2026)
+    unknown = F.lit(None).cast("string").alias("goals", metadata={storage.ALWAYS_NULL: True})
+    storage.write_gameweeks(spark.range(1).select("id", F.lit(1).alias("gameweek"), unknown), path, [1])
+    storage.write_gameweeks(_week(spark, 2, "4L"), path, [2])
+    storage.write_gameweeks(_week(spark, 3, "1.5D", saves="7L"), path, [3])
+    merged = season.read_summary(spark, root, 2026).orderBy("gameweek")
+    assert [(r.gameweek, r.goals, r.saves) for r in merged.collect()] == [(1, None, None), (2, 4.0, None), (3, 1.5, 7)]
+    table = season.publish_season(spark, root, 2026, "test_merged_weeks", f"{root}/tables/merged")
+    assert table.agg(F.sum("goals")).first()[0] == 5.5
+
+
+def test_resume_rebuilds_replaced_and_deleted_partitions(spark, sf_small, root):
+    season.run_summary(spark, sf_small, root, 2026, gameweeks=[1, 2])
+    path = season.summary_path(root, 2026)
+    half = spark.read.parquet(path).where("gameweek = 1 and id % 2 = 0").checkpoint()
+    half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("gameweek").parquet(path)
+    storage.log_write(spark, path, "started", {2: None})
+    assert season.resume_summary(spark, sf_small, root, 2026, [1, 2]) == [1, 2]
+    shutil.move(f"{path}/gameweek=2", f"{root}/moved")
+    assert season.resume_summary(spark, sf_small, root, 2026, [1, 2]) == [2]
+    assert season.resume_summary(spark, sf_small, root, 2026, []) == []
+    full = season.summary(spark, sf_small, gameweeks=[1, 2])
+    assert _rows(season.read_summary(spark, root, 2026)) == _rows(full)
+
+
+def test_table_merge_adds_columns_and_refuses_lossy_values(spark, root):
+    storage.publish_table(_week(spark, 1, "4L"), "test_grown_table", f"{root}/tables/grown")
+    storage.replace_table_gameweeks(spark, _week(spark, 2, "5L", saves="7L"), "test_grown_table", [2])
+    rows = spark.table("test_grown_table").orderBy("gameweek").collect()
+    assert [(r.gameweek, r.goals, r.saves) for r in rows] == [(1, 4, None), (2, 5, 7)]
+    with pytest.raises(Exception, match="publish the season again"):
+        storage.replace_table_gameweeks(spark, _week(spark, 2, "1.5D"), "test_grown_table", [2])
