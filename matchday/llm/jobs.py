@@ -44,10 +44,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of near duplicates of each document, named by the smallest doc_id in it."""
+    """The class of near duplicates of each document, named by the smallest doc_id in it.
+
+    Repeated rows are each reported.
+    """
     docs = _documents(spark, folder)
     rows = docs.select("doc_id", row_hash(docs).alias("row"))
-    found = stored(near_dedup.near_duplicate_classes(docs).join(rows, "row").select("doc_id", "class"), "found")
+    # Equal rows share a hash and a class, so one of them tells it for all.
+    classes = near_dedup.near_duplicate_classes(docs).select("row", "class").distinct()
+    found = stored(rows.join(classes, "row").select("doc_id", "class"), "found")
     names = found.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     alone = F.col("class").isNull()
     return found.join(names.where("class is not null"), "class", "left").select(

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from matchday.llm import near_dedup
+from matchday.llm import jobs, near_dedup
 from matchday.llm.columns import row_hash
 from matchday.llm.near_dedup import components, drop_near_duplicates, near_duplicate_classes
 
@@ -73,3 +73,9 @@ def test_odd_rows(spark, odd_documents):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 1
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_report_has_one_row_for_each_document(spark, odd_documents, tmp_path):
+    odd_documents.union(odd_documents.where("doc_id = 1")).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [tuple(r) for r in jobs.near_duplicates(spark, str(tmp_path)).where("doc_id is not null").collect()]
+    assert sorted(rows) == [(1, 1, 4)] * 4 + [(2, 2, 1), (3, 3, 1), (6, 6, 1), (7, 7, 1), (8, 8, 1)]
