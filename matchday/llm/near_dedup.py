@@ -26,8 +26,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 REGISTERS = BANDS * BAND_ROWS + 1     # a prime, so that every step visits all registers
-# Buckets up to this size compare all their pairs, larger ones go hub by hub.
+# Buckets up to this size compare all their pairs, larger ones are first compared with
+# a hub and parted, at most so many times.
 SMALL_BUCKET = 16
+HUB_ROUNDS = 2
 
 
 def weighted_shingles(hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,6 +117,32 @@ def _verify(similarity: float):
     return verify
 
 
+def _differing_shingles(similarity: float):
+    """(hub, body, kin, rank, of_hub, of_body) to (body, kin, rank, bands): keys of shingles that only one of hub and body has.
+
+    If x and y are similar, but not both of them are similar to the hub, they differ
+    from it in a common shingle: otherwise each difference would part them further.
+    Let shingles that the hub lacks come first.  Before the first common one, y has at most
+    ``1 - similarity`` of its size in shingles that x lacks, and, counted with those
+    that only x has, ``1 / similarity - 1`` of its size; so the first few are enough.
+    """
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = []
+            for hub, a, b in zip(batch.column(0).to_pylist(), batch.column(4), batch.column(5), strict=True):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                added, removed = np.setdiff1d(b, a, True), np.setdiff1d(a, b, True)
+                most = int((1 - similarity) * len(b) + 1e-6)
+                first = added[:most + 1]
+                if len(added) <= most:
+                    left = int((1 / similarity - 1) * len(b) + 1e-6) + 1 - len(added)
+                    first = np.concatenate([added, removed[:left]])
+                bands.append(mixed(first + np.uint64(hub % 2 ** 64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), batch.column(3), pa.array(bands, pa.list_(pa.int64()))],
+                                             ["body", "kin", "rank", "bands"])
+    return differ
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, class) of all nodes in ``links`` (a, b); a class is named by its smallest node.
 
@@ -135,6 +163,12 @@ def components(links: DataFrame) -> DataFrame:
                 ties.select("b", "b").distinct())
 
 
+def _of_two_classes(members: DataFrame, group: str) -> DataFrame:
+    """The members of groups that hold more than one class."""
+    several = members.groupBy(group).agg(F.min("kin").alias("low"), F.max("kin").alias("high")).where("low < high")
+    return members.join(several.select(group), group)
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(row, body, class): a row for each document, with the class of its near duplicates.
 
@@ -147,9 +181,9 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
 
     Copies meet as one body, however many there are.  In a bucket above
     ``SMALL_BUCKET`` bodies, all are compared with its hub, the body that shares most
-    buckets.  Those outside the hub's class meet again where they agree in one more
-    band, which soon parts documents that only share a common passage; near duplicates
-    agree in many bands.
+    buckets.  If they are not all of one class then, those that differ from the hub in
+    the same shingle meet again, which leaves out no similar pair of two classes.  After
+    ``HUB_ROUNDS`` such rounds, all pairs of two classes are compared.
     """
     prints = stored(docs.select(row_hash(docs).alias("row"), F.col(text).alias("text"))
                     .mapInArrow(_print_documents, "row long, body binary, bands array<long>"), "prints")
@@ -159,21 +193,25 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     shared = banded.groupBy("band").count().where("count > 1")
     met = stored(banded.join(shared, "band"), "met")
     central = met.groupBy("body").agg(F.sum("count").alias("rank"))
-    members = stored(met.select("band", F.col("band").alias("last"), "body").join(central, "body"), "members")
+    # ``kin`` stands for the class as far as it is known.
+    members = stored(met.select("band", "body", F.xxhash64("body").alias("kin")).join(central, "body"), "members")
     wanted = met.select("row", "body").distinct()
     texts = docs.select(row_hash(docs).alias("row"), F.col(text).alias("text")).join(wanted, "row")
     shingles = stored(texts.select("body", "text").mapInArrow(_shingle_documents, "body binary, shingles binary")
                       .dropDuplicates(["body"]), "shingles")
-    links, tested, classes = None, None, None
+    links, tested, classes, hub_rounds = None, None, None, HUB_ROUNDS
     while True:
         hubs = members.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("rank", "body")).alias("hub"))
         hubs = stored(hubs.where("size > 1").select("band", "size", F.col("hub.body").alias("hub")), "hubs")
         if hubs.isEmpty():
             break
-        large = members.join(hubs.where(F.col("size") > SMALL_BUCKET), "band")
-        few = members.join(hubs.where(F.col("size") <= SMALL_BUCKET), "band").select("band", "body")
-        pairs = large.select("body", "hub").union(few.join(few.withColumnRenamed("body", "hub"), "band").select("body", "hub"))
-        pairs = pairs.select(F.least("body", "hub").alias("a"), F.greatest("body", "hub").alias("b")).where("a <> b").distinct()
+        by_hub = (F.col("size") > SMALL_BUCKET) & F.lit(hub_rounds > 0)
+        hub_rounds -= 1
+        large = members.join(hubs.where(by_hub), "band").where("body <> hub").select("hub", "body", "rank").distinct()
+        few = members.join(hubs.where(~by_hub), "band").select("band", "body", "kin")
+        pairs = few.join(few.toDF("band", "hub", "other"), "band").where("body < hub and kin <> other").select("body", "hub")
+        pairs = large.select("body", "hub").union(pairs)
+        pairs = pairs.select(F.least("body", "hub").alias("a"), F.greatest("body", "hub").alias("b")).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = pairs if tested is None else tested.union(pairs)
         found = stored(pairs.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
@@ -181,13 +219,12 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
         if classes is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             classes = stored(components(links), "classes")
-        own, other = classes.toDF("body", "own"), classes.toDF("hub", "other")
-        members = stored(large.where("body <> hub").join(own, "body", "left").join(other, "hub", "left")
-                         .where("own is null or other is null or own <> other").select("band", "last", "body", "rank"), "members")
-        # The rest meets again where it agrees in one more band; bands are added in order.
-        more = met.select("body", F.col("band").alias("next"))
-        members = stored(members.join(more, "body").where("next > last").select(
-            F.xxhash64("band", "next").alias("band"), F.col("next").alias("last"), "body", "rank"), "members")
+        large = stored(large.join(classes.toDF("body", "class"), "body", "left").select(
+            "hub", "body", F.xxhash64(F.coalesce("class", "body")).alias("kin"), "rank"), "large")
+        parted = _of_two_classes(large, "hub").join(shingles.toDF("hub", "of_hub"), "hub").join(shingles.toDF("body", "of_body"), "body")
+        parted = stored(parted.select(F.xxhash64("hub").alias("hub"), "body", "kin", "rank", "of_hub", "of_body").mapInArrow(
+            _differing_shingles(similarity), "body binary, kin long, rank long, bands array<long>"), "parted")
+        members = stored(_of_two_classes(parted.select("body", "kin", "rank", F.explode("bands").alias("band")), "band"), "members")
     if links is None:
         return prints.select("row", "body", F.col("body").alias("class"))
     return prints.select("row", "body").join(classes.toDF("body", "class"), "body", "left").select(

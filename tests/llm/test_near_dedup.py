@@ -79,3 +79,15 @@ def test_report_has_one_row_for_each_document(spark, odd_documents, tmp_path):
     odd_documents.union(odd_documents.where("doc_id = 1")).write.parquet(f"{tmp_path}/documents.parquet")
     rows = [tuple(r) for r in jobs.near_duplicates(spark, str(tmp_path)).where("doc_id is not null").collect()]
     assert sorted(rows) == [(1, 1, 4)] * 4 + [(2, 2, 1), (3, 3, 1), (6, 6, 1), (7, 7, 1), (8, 8, 1)]
+
+
+def test_copies_of_single_members_of_a_large_group(spark):
+    """200 texts differ in their last word; 20 more are each near one of them, but to none of the others."""
+    base = [f"w{i}" for i in range(203)]
+    texts = [[*base, f"end{i}"] for i in range(200)]
+    texts += [base[:50] + [f"own{i}x{j}" for j in range(18)] + base[68:] + [f"end{i}"] for i in range(20)]
+    texts = [" ".join(t) for t in texts]
+    sets = [shingles(t) for t in texts]
+    assert all([i for i in range(200) if len(sets[i] & y) >= 0.8 * len(sets[i] | y)] == [k] for k, y in enumerate(sets[200:]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicate_classes(docs).select("class").distinct().count() == 1
