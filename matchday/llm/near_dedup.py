@@ -1,9 +1,10 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A document is a weighted set of shingles, runs of five words.  Each shingle sends
-one arrival to every register of the signature, in a random order and after
-exponential waiting times that are shorter for a larger weight; each register
-keeps its first arrival.  A shingle stops as soon as it is later than all
+A document is a set of shingles, runs of five words.  Each shingle sends one arrival
+to every register of the signature, in a random order and after exponential waiting
+times that are shorter for a larger weight; each register keeps its first arrival.
+All shingles weigh the same here, however often they are repeated, because documents
+are compared by their distinct shingles.  A shingle stops as soon as it is later than all
 registers, so most send a single arrival.  Registers of two documents agree with
 the probability Jaccard similarity of their shingles.  Documents that agree in a
 whole band of registers are compared shingle by shingle.
@@ -32,22 +33,22 @@ SMALL_BUCKET = 16
 HUB_ROUNDS = 2
 
 
-def weighted_shingles(hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, text, count) of the distinct shingles of each text, sorted by text and hash."""
+def distinct_shingles(hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, text) of the distinct shingles of each text, sorted by text and hash."""
     order = np.lexsort((hashes, text_of))
     hashes, text_of = hashes[order], text_of[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (text_of[1:] != text_of[:-1])
-    at = np.flatnonzero(new)
-    return hashes[at], text_of[at], np.diff(np.append(at, len(hashes)))
+    return hashes[new], text_of[new]
 
 
-def signatures(hashes: np.ndarray, text_of: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
-    """The shingle that arrived first at each register, one row a text; 0 for texts without shingles."""
+def signatures(hashes: np.ndarray, text_of: np.ndarray, rate: np.ndarray, texts: int) -> np.ndarray:
+    """The shingle that arrived first at each register, one row a text; 0 for texts without shingles.
+
+    ``rate`` is the weight of each shingle.
+    """
     first = np.full(texts * REGISTERS, np.inf)
     winner = np.zeros(texts * REGISTERS, np.uint64)
-    # Repeats weigh less and less, so that one long repetition does not fill the signature.
-    rate = 1 + np.log(counts)
     state, time = hashes, np.zeros(len(hashes))
     register = (mixed(hashes + np.uint64(1)) % np.uint64(REGISTERS)).astype(np.int64)
     step = (mixed(hashes + np.uint64(2)) % np.uint64(REGISTERS - 1)).astype(np.int64) + 1
@@ -84,7 +85,8 @@ def _print_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for half in range(2):
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(words.hashes + mixed(2 * place + np.uint64(half))))])
             digest[:, half] = np.diff(sums[words.first])
-        keys = band_keys(signatures(*weighted_shingles(*shingle_hashes(words, SHINGLE_WORDS)), batch.num_rows))
+        hashes, text_of = distinct_shingles(*shingle_hashes(words, SHINGLE_WORDS))
+        keys = band_keys(signatures(hashes, text_of, np.ones(len(hashes)), batch.num_rows))
         some = np.diff(words.first) > 0
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([d.tobytes() if s else None for d, s in zip(digest, some, strict=True)], pa.binary()),
@@ -95,7 +97,7 @@ def _print_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _shingle_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(body, text) to (body, shingles): the distinct shingle hashes, sorted, as bytes."""
     for batch in blocks(batches, 1):
-        hashes, text_of, _ = weighted_shingles(*shingle_hashes(find_words(*string_bytes(batch.column(1))), SHINGLE_WORDS))
+        hashes, text_of = distinct_shingles(*shingle_hashes(find_words(*string_bytes(batch.column(1))), SHINGLE_WORDS))
         cuts = np.searchsorted(text_of, np.arange(batch.num_rows + 1))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],

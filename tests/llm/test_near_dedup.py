@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from matchday.llm import jobs, near_dedup
 from matchday.llm.columns import row_hash
@@ -62,6 +63,16 @@ def test_registers_agree_with_probability_jaccard():
     assert abs((a == b).mean() - 800 / 1200) < 0.12
 
 
+def test_repeated_passage_leaves_the_bands_alone():
+    """Twice or 50 times the same passage: the distinct shingles are the same, and so must be all bands."""
+    rest, passage = (" ".join(f"{kind}{i}" for i in range(n)) for kind, n in (("r", 140), ("p", 60)))
+    texts = [" ".join([rest] + [passage] * times) for times in (2, 50)]
+    assert shingles(texts[0]) == shingles(texts[1])
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array(texts)], ["row", "text"])
+    once, often = (bands for b in near_dedup._print_documents(iter([batch])) for bands in b.column(2).to_pylist())
+    assert once == often
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 200)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
