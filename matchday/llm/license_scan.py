@@ -1,9 +1,9 @@
 """Finding licence notices by their rarest words.
 
-The index holds each notice's highest-IDF words with their places in it.  A word of
-a document that is in the index says where the notice would have to start; words
-that agree on a start make a candidate, whose mandatory phrase is then read in the
-document itself.
+The index holds the highest-IDF words of each notice's mandatory phrase with their
+places.  A word of a document that is in the index says where the notice would have to
+start; words that agree on a start make a candidate, whose mandatory phrase is then
+read in the document itself.  A word that no document has rules its notice out.
 """
 
 from __future__ import annotations
@@ -56,21 +56,26 @@ NOTICES = [
     Notice("unlicense", "this is free and unencumbered software released into the public domain",
            "free and unencumbered software"),
 ]
+# What most texts say instead of the whole notice.
+NOTICES += [Notice(label, f"under the {terms}{name}", f"under the {terms}{name}") for terms in ("", "terms of the ") for label, name in [
+    ("gpl", "gnu general public license"), ("lgpl", "gnu lesser general public license"),
+    ("mpl-2", "mozilla public license version 2"), ("bsd", "bsd license"), ("isc", "isc license")]]
 
 
 def _rare_words(notices: list[Notice]) -> list[str]:
-    return sorted({w for n in notices for w in n.text.split()} - COMMON)
+    return sorted({w for n in notices for w in n.key.split()} - COMMON)
 
 
 def build_index(words: DataFrame, notices: list[Notice]) -> DataFrame:
-    """The postings of each notice's rarest words over all documents.
+    """The postings of the rarest words of each notice's key over all documents.
 
     ``words`` holds (row, word).  The result has a row for each place of such a word:
     (word, notice, label, at, body, key, key_at).  It is as long as the notices.
     """
     spark = words.sparkSession
-    places = [(w, i, n.label, at, n.text.split(), n.key.split(), n.text[:n.text.index(n.key)].count(" "))
-              for i, n in enumerate(notices) for at, w in enumerate(n.text.split()) if w not in COMMON]
+    key_at = [n.text[:n.text.index(n.key)].count(" ") for n in notices]
+    places = [(w, i, n.label, at, n.text.split(), n.key.split(), key_at[i])
+              for i, n in enumerate(notices) for at, w in enumerate(n.key.split(), key_at[i]) if w not in COMMON]
     postings = spark.createDataFrame(places, "word string, notice int, label string, at int, body array<string>, "
                                              "key array<string>, key_at int")
     frequency = words.distinct().groupBy("word").count()

@@ -78,6 +78,15 @@ def test_license_places(spark, odd_documents):
     assert license_scan.scan_licenses(one.limit(0)).count() == 0
 
 
+def test_short_license_wordings(spark):
+    texts = {"This work is licensed under the GNU General Public License, version 3.": {"gpl"},
+             "Use it under the terms of the GNU Lesser General Public License.": {"lgpl"},
+             "Nobody published the general terms.": set()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {x.label for x in r.found} for r in license_scan.scan_licenses(docs).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = jobs.toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
