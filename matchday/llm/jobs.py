@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import (decontamination, license_scan, line_dedup, mixing, near_dedup, passage_dedup,
-                          quality_classifier, quality_rules, token_count, toxicity)
+from matchday.llm import (decontamination, exact_dedup, filter_audit, license_scan, line_dedup, mixing, near_dedup,
+                          passage_dedup, periodic_runs, quality_classifier, quality_rules, token_count, toxicity)
 from matchday.llm.columns import row_hash
 from matchday.session import stored
 
@@ -124,3 +124,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = passage_dedup.cut_repeated_passages(docs)
     return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed",
                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each of ``docs``: how many, the longest, and digests of all and of the text without them."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                                        .when(a["start"] != b["start"], a["start"] - b["start"])
+                                        .otherwise(a["period"] - b["period"]).cast("int")), 1)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    rows = found.select("doc_id", "text", "runs", F.when(F.size("runs") > 0, longest).alias("longest"))
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of those with the same text stays, white space aside."""
+    return exact_dedup.find_copies(_documents(spark, folder)).select(
+        F.col("key").alias("doc_id"), F.col("keep").alias("keep_id"), F.col("size").alias("group_size"), "kept",
+        F.col("digest").alias("text_sha256"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five simple filters remove from each source, in every order."""
+    marks = filter_audit.failed_filters(_documents(spark, folder))
+    return filter_audit.audit_filters(filter_audit.count_cells(marks, spark.read.parquet(f"{folder}/labels.parquet")))
