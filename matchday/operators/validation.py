@@ -83,6 +83,15 @@ def current_feed(spark: SparkSession, data_dir: str, feed: str,
                                 fail_without_usable=fail_without_usable, what=feed)
 
 
+def without_usable_reply(requests: DataFrame, data_dir: str) -> DataFrame:
+    """The planned requests that no landed reply answers usably, by feed, gameweek and manager."""
+    answered = reduce(DataFrame.unionByName, [
+        classified_feed(requests.sparkSession, data_dir, feed).where("usable").select(*REQUEST_KEY) for feed in FEED_TABLES])
+    answered = answered.distinct().toDF(*[f"__{k}" for k in REQUEST_KEY])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in REQUEST_KEY])
+    return requests.join(answered, same, "left_anti")
+
+
 def store_validated(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Store every reply once with its verdict, and return the verdicts.
 

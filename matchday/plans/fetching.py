@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.validation import without_usable_reply
 from ..session import fresh_dir, stored
 from ..sources import fetch, landing
 from .season import HORIZON, LAST_GAMEWEEK
@@ -27,3 +28,14 @@ def fetch_payloads(spark: SparkSession, data_dir: str,
     """
     replies = fetch.fetch(fetch_request_plan(spark, data_dir, base_url), timeout=10.0)
     return fetch.land(replies, fresh_dir(spark, "landing"))
+
+
+def fetch_missing(tracked: DataFrame, api: fetch.Api, folder: str, gameweeks: list[int], attempts: int = 3,
+                  pause: float = 1.0, base_url: str = fetch.DEFAULT_BASE_URL) -> DataFrame:
+    """Fetch what the landing tables in ``folder`` still lack for ``gameweeks``, and report each such request.
+
+    Requests with a usable reply are not sent again, so a stopped run goes on where it
+    was.  See ``fetch.fetch_in_rounds`` for the report.
+    """
+    plan = fetch.request_plan(tracked.sparkSession, tracked, gameweeks, HORIZON, base_url, LAST_GAMEWEEK)
+    return fetch.fetch_in_rounds(without_usable_reply(plan, folder), api, folder, attempts, pause)

@@ -14,7 +14,7 @@ from ..functions.schemas import fixed_summary_columns
 from ..operators import decode, schedule, summary as summary_ops
 from ..operators.validation import store_validated
 from ..session import shared_dir
-from ..sources import storage
+from ..sources import fetch, storage
 
 LAST_GAMEWEEK = 38
 HORIZON = 5
@@ -168,17 +168,44 @@ def merge_into_season(spark: SparkSession, rows: DataFrame, gameweeks: list[int]
     return season_table(spark, name)
 
 
+def validated_path(root: str, season: str | int) -> str:
+    """The season's own landing tables, whose replies have a verdict."""
+    return storage.dataset_path(root, season, "validated_responses")
+
+
 def refresh_season(spark: SparkSession, data_dir: str, root: str, season: str | int,
                    manager_id: int = OWN_MANAGER_ID, gameweeks: list[int] | None = None,
                    horizon: int = HORIZON, table: str | None = None,
                    table_location: str | None = None) -> DataFrame:
     """The whole weekly chain, from landed replies to the published season table.
 
-    Stores every reply with its verdict and decodes from there, overwrites the player dimension, writes one summary partition per played
-    gameweek and publishes the season table.  Any failing step fails the run.
+    Stores every reply with its verdict and decodes from there, overwrites the player
+    dimension, writes one summary partition per played gameweek and publishes the
+    season table.  Any failing step fails the run.
     """
-    validated = storage.dataset_path(root, season, "validated_responses")
+    validated = validated_path(root, season)
     store_validated(spark, data_dir, validated)
     write_player_info(spark, validated, root, season)
     run_summary(spark, validated, root, season, manager_id, gameweeks, horizon)
     return publish_season(spark, root, season, table, table_location)
+
+
+def update_season(tracked: DataFrame, api: fetch.Api, root: str, season: str | int, gameweeks: list[int],
+                  manager_id: int = OWN_MANAGER_ID, horizon: int = HORIZON, table: str | None = None,
+                  table_location: str | None = None, attempts: int = 3, pause: float = 1.0,
+                  base_url: str = fetch.DEFAULT_BASE_URL) -> DataFrame:
+    """One week's update of a stored season, from the API to the published table.
+
+    Fetches what ``gameweeks`` need and lands the replies beside the season's earlier
+    ones.  From all of them it renews the player dimension and the partitions of
+    ``gameweeks``, then publishes the table.  A request that fails leaves its earlier
+    reply current, a gameweek without play keeps what is stored, and other gameweeks
+    are not touched.  With the same replies, another run gives the same table.
+    """
+    spark = tracked.sparkSession
+    landed = validated_path(root, season)
+    plan = fetch.request_plan(spark, tracked, gameweeks, horizon, base_url, LAST_GAMEWEEK)
+    fetch.fetch_in_rounds(plan, api, landed, attempts, pause)
+    write_player_info(spark, landed, root, season)
+    run_summary(spark, landed, root, season, manager_id, gameweeks, horizon)
+    return publish_season(spark, root, season, table, table_location)

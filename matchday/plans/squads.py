@@ -110,6 +110,11 @@ def squad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.squad_changes(decode.squad_picks(spark, data_dir))
 
 
+def transfer_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each manager's transfers paid off over five gameweeks."""
+    return ownership.transfer_payoff(decode.current_squads(spark, data_dir), live_points(spark, data_dir))
+
+
 def transfer_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.transfer_trends(squad_changes(spark, data_dir))
 

@@ -322,3 +322,22 @@ SELECT gameweek, band_start, managers,
        / sum(managers) OVER (PARTITION BY gameweek) AS cumulative_pct
 FROM hist
 """
+
+TRANSFER_PAYOFF_SQL = f"""
+WITH changes AS ({SQUAD_CHANGES_SQL}),
+points AS ({MANAGER_GAMEWEEK_POINTS_SQL}),
+live AS (WITH{SCORES} SELECT gameweek, id, total_points FROM live_stats),
+free_hits AS (WITH{SCORES} SELECT DISTINCT manager_id, gameweek FROM squad_picks WHERE active_chip = 'freehit'),
+paid AS (
+  SELECT c.manager_id, c.gameweek, c.n_changes,
+         CAST(COALESCE((SELECT sum(total_points) FROM live l WHERE list_contains(c.players_in, l.id)
+                        AND l.gameweek BETWEEN c.gameweek AND c.gameweek + 4), 0) AS BIGINT) AS bought_points,
+         CAST(COALESCE((SELECT sum(total_points) FROM live l WHERE list_contains(c.players_out, l.id)
+                        AND l.gameweek BETWEEN c.gameweek AND c.gameweek + 4), 0) AS BIGINT) AS sold_points,
+         p.transfers_cost
+  FROM changes c LEFT JOIN points p ON p.manager_id = c.manager_id AND p.gameweek = c.gameweek
+  WHERE c.n_changes > 0 AND NOT EXISTS (
+    SELECT 1 FROM free_hits f WHERE f.manager_id = c.manager_id AND f.gameweek IN (c.gameweek, c.gameweek - 1))
+)
+SELECT *, CAST(bought_points - sold_points - COALESCE(transfers_cost, 0) AS BIGINT) AS payoff FROM paid
+"""

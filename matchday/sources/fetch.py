@@ -3,30 +3,38 @@
 The plan is a DataFrame of distinct URLs built from the tracked managers and
 the chosen gameweeks.  The fetch job spreads the URLs over a bounded number
 of tasks and calls a transport for each; every reply is landed with its
-request keys, status, fetch time and body exactly as received, before any
-parsing.  A task retried by Spark fetches its URLs again, which is safe
-because landing keeps every reply and the current one is chosen later by
-fetch order.
+request keys, status, fetch time and body exactly as received, beside a
+verdict whether it can be used.  A task retried by Spark fetches its URLs
+again, which is safe because landing keeps every reply and the current one is
+chosen later by fetch order.
+
+An ``Api`` takes planned requests and returns their replies; a request may
+stay without one.  ``http_api`` asks the network, ``recorded_api`` a table of
+replies that an earlier run saved.
 """
 
 from __future__ import annotations
 
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json_shape import with_reason
 from ..session import stored
-from .landing import FEED_TABLES
+from .landing import FEED_TABLES, append_rows, last_response_id
 
 DEFAULT_BASE_URL = "https://fantasy-feed.invalid/api"
 PLAN_COLUMNS = ["feed", "gameweek", "manager_id", "url"]
 
 Transport = Callable[[str, float], tuple]
+Api = Callable[[DataFrame], DataFrame]
 
 
 def tracked_manager_ids(tracked: DataFrame) -> DataFrame:
@@ -78,11 +86,14 @@ def http_transport(url: str, timeout: float) -> tuple:
         return None, None, f"{type(err).__name__}: {err}"
 
 
-def _fetch_batches(transport: Transport, timeout: float):
+def _fetch_batches(transport: Transport, timeout: float, seconds_apart: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at = 0.0
         for batch in batches:
             rows = []
             for rec in batch.itertuples(index=False):
+                time.sleep(max(0.0, free_at - time.monotonic()))
+                free_at = time.monotonic() + seconds_apart
                 fetched = datetime.now(timezone.utc).replace(tzinfo=None)
                 status, body, error = transport(rec.url, timeout)
                 rows.append((rec.feed, rec.gameweek, rec.manager_id, rec.url, fetched,
@@ -97,31 +108,80 @@ def _fetch_batches(transport: Transport, timeout: float):
 
 
 def fetch(requests: DataFrame, transport: Transport | None = None, tasks: int | None = None,
-          timeout: float = 10.0) -> DataFrame:
-    """Fetch every planned URL and return the landed replies.
+          timeout: float = 10.0, per_second: float | None = None) -> DataFrame:
+    """Fetch every planned URL and return the replies.
 
     ``tasks`` bounds how many fetches run at once (default: the cluster's
-    parallelism).  ``response_id`` is a hash of URL and fetch time.
+    parallelism), ``per_second`` how many start in a second, over all tasks.
     """
     spark = requests.sparkSession
     tasks = tasks or spark.sparkContext.defaultParallelism
+    apart = tasks / per_second if per_second else 0.0
     fetched = (requests.select(*PLAN_COLUMNS).repartition(tasks, "url")
-               .mapInPandas(_fetch_batches(transport or http_transport, timeout),
+               .mapInPandas(_fetch_batches(transport or http_transport, timeout, apart),
                             "feed STRING, gameweek INT, manager_id BIGINT, url STRING, "
                             "fetched_at TIMESTAMP, status INT, body STRING, error STRING"))
     return fetched.select(F.xxhash64("url", "fetched_at").alias("response_id"), "*")
 
 
+def http_api(transport: Transport | None = None, tasks: int | None = None, timeout: float = 10.0,
+             per_second: float | None = None) -> Api:
+    return lambda requests: fetch(requests, transport, tasks, timeout, per_second)
+
+
+def recorded_api(recorded: DataFrame) -> Api:
+    """Answer requests from ``recorded`` (url, replied_at, status, body), one reply a URL at most."""
+    replies = recorded.select("url", F.col("replied_at").alias("fetched_at"), F.col("status").cast("int"), "body",
+                              F.lit(None).cast("string").alias("error"))
+    return lambda requests: requests.select(*PLAN_COLUMNS).join(replies, "url").select(
+        *PLAN_COLUMNS, "fetched_at", "status", "body", "error")
+
+
 def land(replies: DataFrame, folder: str) -> DataFrame:
     """Append replies to the landing tables in ``folder``, where the decoders read them.
 
-    The replies are stored first, so every URL is fetched once; they are
-    returned with the errors of failed fetches, which land with a null status.
+    The replies are stored first, with the verdict whether they are usable, so every
+    URL is fetched once.  Their ``response_id`` is larger than all that ``folder`` holds:
+    of two replies fetched at the same time, the one that landed in a later run is current.
+    Unusable replies are also added to ``quarantined_responses``.  Returns what landed,
+    with the errors of failed fetches, which land with a null status.
     """
-    landed = stored(replies, "fetched")
+    new_id = F.monotonically_increasing_id() + last_response_id(replies.sparkSession, folder) + 1
+    fetched = stored(replies.withColumn("response_id", new_id), "fetched")
+    landed = stored(reduce(DataFrame.unionByName, [
+        with_reason(fetched.where(F.col("feed") == feed), feed) for feed in FEED_TABLES]), "judged")
+    timed = landed.withColumn("ingested_at", F.current_timestamp())
     for feed, table in FEED_TABLES.items():
         keys = {"bootstrap": [], "picks": ["manager_id", "gameweek"]}.get(feed, ["gameweek"])
-        rows = landed.where(F.col("feed") == feed).select(
-            "response_id", *keys, "url", "fetched_at", F.current_timestamp().alias("ingested_at"), "status", "body")
-        (rows if feed == "picks" else rows.drop("ingested_at")).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        arrival = ["ingested_at"] if feed == "picks" else []
+        append_rows(timed.where(F.col("feed") == feed).select(
+            "response_id", *keys, "url", "fetched_at", *arrival, "status", "body", "usable", "reason"), f"{folder}/{table}.parquet")
+    append_rows(landed.where("not usable").select(
+        "feed", "response_id", "gameweek", "manager_id", "fetched_at", "status", "usable", "reason",
+        F.lit(False).alias("current")), f"{folder}/quarantined_responses")
     return landed
+
+
+def fetch_in_rounds(requests: DataFrame, api: Api, folder: str, attempts: int = 3, pause: float = 1.0) -> DataFrame:
+    """Send ``requests``, and again those without a usable reply, up to ``attempts`` times.
+
+    Each round lands its replies in ``folder`` before the next one starts, which first
+    waits for ``pause`` seconds, then twice as long, and so on.  Returns (url, feed,
+    gameweek, manager_id, outcome, status) of each request by its last reply:
+    ``filled``, ``failed``, or ``unanswered`` with a null status.
+    """
+    requests = stored(requests.select(*PLAN_COLUMNS), "requests")
+    waiting, rounds = requests, []
+    for attempt in range(attempts):
+        if attempt:
+            time.sleep(pause * 2 ** (attempt - 1))
+        landed = land(api(waiting), folder)
+        rounds.append(landed.select("url", "status", "usable", F.lit(attempt).alias("attempt")))
+        waiting = stored(waiting.join(landed.where("usable").select("url"), "url", "left_anti"), "requests")
+        if waiting.isEmpty():
+            break
+    last = reduce(DataFrame.union, rounds).groupBy("url").agg(
+        F.max_by(F.struct("status", "usable"), F.struct("usable", "attempt")).alias("last"))
+    outcome = (F.when(F.col("last.usable"), "filled").when(F.col("last.status").isNull(), "unanswered").otherwise("failed"))
+    return requests.join(last, "url", "left").select(
+        "url", "feed", "gameweek", "manager_id", outcome.alias("outcome"), "last.status")

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .storage import path_exists
+
 # Feed name -> landing table name.
 FEED_TABLES = {
     "bootstrap": "bootstrap_responses",
@@ -89,3 +91,19 @@ def write_dedup_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Data
         dedup_loads(read_table(spark, data_dir, table)).write.parquet(f"{out_dir}/{table}.parquet")
     written = [read_feed(spark, out_dir, feed, ("copies",)) for feed in FEED_TABLES]
     return reduce(DataFrame.unionByName, written)
+
+
+def last_response_id(spark: SparkSession, folder: str) -> int:
+    """The largest response_id in the landing tables of ``folder``; -1 without any."""
+    tables = [path for table in FEED_TABLES.values() if path_exists(spark, path := f"{folder}/{table}.parquet")]
+    last = [spark.read.parquet(path).agg(F.max("response_id")).first()[0] for path in tables]
+    return max([-1, *[int(i) for i in last if i is not None]])
+
+
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Append to the table in ``path`` in its own columns and types; without a table, ``rows`` are it."""
+    if path_exists(rows.sparkSession, path):
+        given = {c.lower() for c in rows.columns}
+        rows = rows.select(*[(F.col(f.name) if f.name.lower() in given else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in rows.sparkSession.read.parquet(path).schema])
+    rows.write.mode("append").parquet(path)

@@ -15,6 +15,7 @@ restarted run uses it to tell finished partitions from partial ones.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import reduce
@@ -185,18 +186,36 @@ def quoted(table: str) -> str:
 
 def publish_table(df: DataFrame, table: str, location: str | None = None,
                   partition_by: str | None = "gameweek") -> None:
-    """Truncate and load a catalog table with ``df``; raises if the load fails.
+    """Replace a catalog table whole by ``df``.
 
-    The overwrite is static: every old row goes, whatever partitions the
-    new rows fall into.
+    The rows are loaded into a table of their own, which then takes the name of the
+    old one.  So readers never see half a load, and a load that fails leaves the old
+    table as it was.  With ``location``, each load has its own folder in it, and those
+    of earlier loads stay.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    spark, load = df.sparkSession, uuid.uuid4().hex
+    loaded, replaced = f"{table}_load_{load}", f"{table}_replaced_{load}"
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if location:
-        writer = writer.option("path", location)
-    with overwrite_mode(df.sparkSession, "static"):
-        writer.saveAsTable(quoted(table))
+        writer = writer.option("path", f"{location}/{load}")
+    writer.saveAsTable(quoted(loaded))
+    there = spark.catalog.tableExists(quoted(table))
+    if there:
+        rename_table(spark, table, replaced)
+    try:
+        rename_table(spark, loaded, table)
+    except Exception:
+        if there:
+            rename_table(spark, replaced, table)
+        raise
+    if there:
+        spark.sql(f"DROP TABLE {quoted(replaced)}")
+
+
+def rename_table(spark: SparkSession, table: str, name: str) -> None:
+    spark.sql(f"ALTER TABLE {quoted(table)} RENAME TO {quoted(name)}")
 
 
 @contextmanager

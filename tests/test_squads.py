@@ -39,6 +39,7 @@ MORE = [
     ("squad_summary", squads.squad_summary, squads_sql.SQUAD_SUMMARY_SQL),
     ("gameweek_score_distribution", squads.gameweek_score_distribution,
      squads_sql.GAMEWEEK_SCORE_DISTRIBUTION_SQL),
+    ("transfer_payoff", squads.transfer_payoff, squads_sql.TRANSFER_PAYOFF_SQL),
 ]
 
 
@@ -52,3 +53,18 @@ def test_pairs_stay_exact_when_candidates_must_grow(spark, sf_small):
     picks = decode.squad_picks(spark, sf_small)
     got = ownership.pair_coownership(picks, first_candidates=2)
     assert_same(got, sf_small, squads_sql.PLAYER_PAIR_COOWNERSHIP_SQL)
+
+
+def test_transfer_payoff_by_hand(spark):
+    from matchday.operators import ownership
+
+    # Made-up squads of one player each; the third is a free hit, the sixth gameweek has none.
+    squads_of_7 = [(1, 10, None, 0), (2, 11, None, None), (3, 12, "freehit", 0), (4, 11, "Freehit", 0), (5, 13, "Freehit", 4),
+                   (7, 10, None, 0)]
+    rows = spark.createDataFrame(squads_of_7, "gameweek int, id long, chip string, cost int").selectExpr(
+        "7L manager_id", "gameweek", "false void", "struct(chip active_chip, struct(gameweek event, 0 bank, 0 value, "
+        "1 event_transfers, cost event_transfers_cost) entry_history, array(struct(id element)) picks) p")
+    points = spark.createDataFrame([(1, 10, 50), (2, 11, 3), (4, 11, 5), (7, 11, 100), (6, 10, 9), (2, 10, None), (9, 13, 2)],
+                                   "gameweek int, id long, total_points long")
+    got = [tuple(r) for r in ownership.transfer_payoff(rows, points).orderBy("gameweek").collect()]
+    assert got == [(7, 2, 1, 8, 9, None, -1), (7, 5, 1, 2, 100, 4, -102)]
