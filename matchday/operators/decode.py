@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.schemas import (BOOTSTRAP_SCHEMA, FIXTURES_SCHEMA, LIVE_SCHEMA,
                                  PICKS_SCHEMA, REQUIRED_PICK_FIELDS, STRING_METRICS)
+from ..session import shared_dir
 from ..sources.landing import read_feed
 from ..sources.storage import ALWAYS_NULL
 from .validation import classified_feed, current_feed, latest_per_key
@@ -294,6 +295,9 @@ def live_stats(spark: SparkSession, data_dir: str,
     """
     replies = current_live(spark, data_dir, gameweeks=gameweeks)
     if schema is None:
+        # One reply a gameweek, read to find the keys and again to decode them.
+        shared_dir(spark)
+        replies = replies.checkpoint(eager=True)
         schema = discover_stats_schema(replies)
     return typed_stats(live_elements(replies), schema, reserved)
 
@@ -428,3 +432,30 @@ def current_squads_for(spark: SparkSession, data_dir: str, manager_id: int | Non
                             F.from_json("body", PICKS_SCHEMA).alias("p"))
     current = latest_per_key(decoded, ["manager_id", "gameweek"])
     return current.withColumn("void", squad_void(F.col("p.picks")))
+
+
+# ------------------------------------------------------------- fingerprints
+
+
+def source_fingerprints(spark: SparkSession, data_dir: str, manager_id: int, gameweeks: list[int],
+                        horizon: int = 5, last_gameweek: int = 38) -> dict[int, str]:
+    """A digest for each gameweek of the current replies that its summary depends on.
+
+    These are its live reply, the manager's picks, and who meets whom in the fixture
+    lists of the next ``horizon`` gameweeks.  Scores, kick-off times and new player data
+    do not count.  A gameweek without any such reply has no digest.
+    """
+    live = current_live(spark, data_dir, fail_without_usable=False, gameweeks=gameweeks).select(
+        "gameweek", F.lit("live").alias("source"), F.sha2("body", 256).alias("digest"))
+    asked = (F.col("manager_id") == manager_id) & F.col("gameweek").isin([int(g) for g in gameweeks])
+    picks = current_feed(spark, data_dir, "picks", where=asked).select(
+        "gameweek", F.concat(F.lit("picks of "), F.col("manager_id")).alias("source"), F.sha2("body", 256).alias("digest"))
+    pairs = F.transform(F.from_json("body", FIXTURES_SCHEMA), lambda f: F.struct(f.team_h, f.team_a))
+    events = [e for e in range(min(gameweeks) + 1, max(gameweeks) + horizon + 1) if e <= last_gameweek]
+    lists = current_fixture_lists(spark, data_dir, events=events).select("gameweek", F.sha2(F.to_json(pairs), 256).alias("digest"))
+    ahead = lists.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"), "*").select(
+        (F.col("gameweek") - F.col("k")).alias("gameweek"), F.concat(F.lit("fixtures "), F.col("k")).alias("source"), "digest")
+    sources = live.unionByName(picks).unionByName(ahead.where(F.col("gameweek").isin([int(g) for g in gameweeks])))
+    prints = sources.groupBy("gameweek").agg(
+        F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("source", "digest")))), 256).alias("print"))
+    return {r.gameweek: r.print for r in prints.collect()}

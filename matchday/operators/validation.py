@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_shape import with_reason
 from ..sources.landing import FEED_TABLES, REQUEST_KEY, read_feed, read_table
+from ..sources.storage import path_exists
 
 
 def fetch_order():
@@ -85,8 +86,12 @@ def current_feed(spark: SparkSession, data_dir: str, feed: str,
 
 def without_usable_reply(requests: DataFrame, data_dir: str) -> DataFrame:
     """The planned requests that no landed reply answers usably, by feed, gameweek and manager."""
+    spark = requests.sparkSession
+    landed = [feed for feed, table in FEED_TABLES.items() if path_exists(spark, f"{data_dir}/{table}.parquet")]
+    if not landed:
+        return requests
     answered = reduce(DataFrame.unionByName, [
-        classified_feed(requests.sparkSession, data_dir, feed).where("usable").select(*REQUEST_KEY) for feed in FEED_TABLES])
+        classified_feed(spark, data_dir, feed).where("usable").select(*REQUEST_KEY) for feed in landed])
     answered = answered.distinct().toDF(*[f"__{k}" for k in REQUEST_KEY])
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in REQUEST_KEY])
     return requests.join(answered, same, "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.schemas import fixed_summary_columns
 from ..operators import decode, schedule, summary as summary_ops
 from ..operators.validation import store_validated
-from ..session import shared_dir
+from ..session import shared_dir, stored
 from ..sources import fetch, storage
 
 LAST_GAMEWEEK = 38
@@ -73,9 +73,40 @@ def run_summary(spark: SparkSession, data_dir: str, root: str, season: str | int
     Only the partitions written are replaced; unplayed gameweeks keep what
     is stored.  Returns the selected gameweeks present in storage afterwards.
     """
+    return store_summary(spark, data_dir, root, season, manager_id, gameweeks, horizon)[1]
+
+
+def store_summary(spark: SparkSession, data_dir: str, root: str, season: str | int,
+                  manager_id: int = OWN_MANAGER_ID, gameweeks: list[int] | None = None,
+                  horizon: int = HORIZON) -> tuple[list[int], list[int]]:
+    """``run_summary``, returning also the gameweeks that were written.
+
+    The replies that each gameweek was made from are noted by their fingerprint, taken
+    before they are read: replies that land in between make the gameweek stale.
+    """
     gws = sorted(set(int(g) for g in (range(1, LAST_GAMEWEEK + 1) if gameweeks is None else gameweeks)))
-    rows = summary(spark, data_dir, manager_id, gws, horizon)
-    return storage.write_gameweeks(rows, summary_path(root, season), gws)
+    if not gws:
+        return [], []
+    path = summary_path(root, season)
+    prints = decode.source_fingerprints(spark, data_dir, manager_id, gws, horizon, LAST_GAMEWEEK)
+    done = storage.write_gameweeks(summary(spark, data_dir, manager_id, gws, horizon), path, gws)
+    storage.log_sources(spark, path, prints)
+    return done
+
+
+def refresh_stale(spark: SparkSession, data_dir: str, root: str, season: str | int,
+                  manager_id: int = OWN_MANAGER_ID, gameweeks: list[int] | None = None,
+                  horizon: int = HORIZON) -> list[int]:
+    """Recompute the stored gameweeks whose source replies have changed, and only those.
+
+    Returns the gameweeks written.  A stale gameweek whose live list is now empty keeps
+    its stored rows.  With the same replies, another run writes nothing.
+    """
+    gws = list(range(1, LAST_GAMEWEEK + 1)) if gameweeks is None else sorted(set(gameweeks))
+    known = storage.logged_sources(spark, summary_path(root, season))
+    current = decode.source_fingerprints(spark, data_dir, manager_id, gws, horizon, LAST_GAMEWEEK)
+    stale = [g for g, fingerprint in sorted(current.items()) if known.get(g) != fingerprint]
+    return store_summary(spark, data_dir, root, season, manager_id, stale, horizon)[0]
 
 
 def read_summary(spark: SparkSession, root: str, season: str | int,
@@ -209,3 +240,13 @@ def update_season(tracked: DataFrame, api: fetch.Api, root: str, season: str | i
     write_player_info(spark, landed, root, season)
     run_summary(spark, landed, root, season, manager_id, gameweeks, horizon)
     return publish_season(spark, root, season, table, table_location)
+
+
+def publish_changes(spark: SparkSession, root: str, season: str | int, table: str | None = None,
+                    location: str | None = None) -> DataFrame:
+    """Publish the season table and return which rows and columns that changed; see ``storage.row_changes``.
+
+    The rows before are stored first.  If the load fails, the old table stays.
+    """
+    before = stored(season_table(spark, table or season_table_name(season)), "published")
+    return storage.row_changes(before, publish_season(spark, root, season, table, location), ["gameweek", "id"])

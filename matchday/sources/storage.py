@@ -5,6 +5,7 @@ Layout under a storage root::
     {root}/{season}/player_info/            snapshot, replaced whole
     {root}/{season}/gw_summary/gameweek=N/  one partition per gameweek
     {root}/{season}/gw_summary_commits/     one row per start and end of a partition write
+    {root}/{season}/gw_summary_sources/     fingerprints of the replies behind each gameweek
 
 Gameweek partitions are written with dynamic partition overwrite: a write
 replaces exactly the partitions it has rows for and leaves every other
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_LOG = "gameweek INT, state STRING, n_rows BIGINT, logged_at TIMESTAMP"
+SOURCE_LOG = "gameweek INT, fingerprint STRING, logged_at TIMESTAMP"
 # Column metadata of statistics that no reply of the run gives a value.
 ALWAYS_NULL = "always_null"
 
@@ -54,17 +56,17 @@ def counting_gameweeks(df: DataFrame, gameweeks: list[int]) -> tuple[DataFrame,
     return df.observe(counts, *[F.count_if(F.col("gameweek") == g).alias(str(g)) for g in gameweeks]), counts
 
 
-def write_gameweeks(df: DataFrame, path: str, gameweeks: list[int]) -> list[int]:
+def write_gameweeks(df: DataFrame, path: str, gameweeks: list[int]) -> tuple[list[int], list[int]]:
     """Replace the partitions of the selected gameweeks that ``df`` has rows for.
 
     The write is one job, logged before it starts and after it finishes, so a
     restart can tell a whole partition from one that a stopped run left.  A
     selected gameweek without rows keeps its stored partition.  Statistics that
-    were null throughout have no known type and are left out.  Returns the
-    selected gameweeks present in storage afterwards.
+    were null throughout have no known type and are left out.  Returns the selected
+    gameweeks that were written, and those present in storage afterwards.
     """
     if not gameweeks:
-        return []
+        return [], []
     spark = df.sparkSession
     before = finished_rows(spark, path)
     log_write(spark, path, "started", dict.fromkeys(gameweeks))
@@ -78,7 +80,24 @@ def write_gameweeks(df: DataFrame, path: str, gameweeks: list[int]) -> list[int]
     written = {g: stored[g] for g in gameweeks if counts.get.get(str(g))}
     kept = {g: before[g] for g in gameweeks if g in before and g not in written}
     log_write(spark, path, "finished", written | kept)
-    return sorted(g for g in set(gameweeks) if g in stored)
+    return sorted(written), sorted(g for g in set(gameweeks) if g in stored)
+
+
+def log_sources(spark: SparkSession, path: str, prints: dict[int, str]) -> None:
+    """Note the fingerprints of the replies that stored gameweeks were made from."""
+    if prints:
+        now = datetime.now(timezone.utc)
+        log = spark.createDataFrame([(int(g), p, now) for g, p in prints.items()], SOURCE_LOG)
+        log.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}_sources")
+
+
+def logged_sources(spark: SparkSession, path: str) -> dict[int, str]:
+    """The latest noted fingerprint of each gameweek."""
+    log = f"{path.rstrip('/')}_sources"
+    if not path_exists(spark, log):
+        return {}
+    last = spark.read.schema(SOURCE_LOG).parquet(log).groupBy("gameweek").agg(F.max_by("fingerprint", "logged_at").alias("p"))
+    return {r.gameweek: r.p for r in last.collect()}
 
 
 def log_write(spark: SparkSession, path: str, state: str, rows: dict[int, int | None]) -> None:
@@ -323,3 +342,29 @@ def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: list[s
         fresh = fresh.join(stored, keys, "left_anti")
     shared_dir(spark)
     fresh.checkpoint(eager=True).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def row_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, change, changed_columns): the rows that only one table has, or whose values differ.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; the columns that differ are listed
+    by name for the last.  A column that a table lacks is null there, null equals null,
+    numbers compare by value and all else exactly; other types that differ compare as text.  ``keys`` are unique in both tables.
+    """
+    names = sorted(({*old.columns} | {*new.columns}) - {*keys})
+
+    def as_text(name: str) -> bool:
+        given = {t.schema[name].dataType for t in (old, new) if name in t.columns}
+        return len(given) > 1 and not all(isinstance(kind, T.NumericType) for kind in given)
+
+    def side(table: DataFrame) -> DataFrame:
+        values = [(F.col(f"`{c}`").cast("string") if as_text(c) else F.col(f"`{c}`")).alias(c) if c in table.columns
+                  else F.lit(None).alias(c) for c in names]
+        return table.select(*keys, F.struct(*values, F.lit(1).alias("__there")).alias("row"))
+
+    both = side(old).withColumnRenamed("row", "old").join(side(new).withColumnRenamed("row", "new"), keys, "full")
+    differing = F.array_compact(F.array(*[F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in names]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    rows = both.select(*keys, change.alias("change"), F.when(change == "changed", differing).otherwise(
+        F.array().cast("array<string>")).alias("changed_columns"))
+    return rows.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
