@@ -331,19 +331,6 @@ def merge_latest(rows: DataFrame, path: str, keys: list[str], partition_by: list
      .partitionBy(*partition_by).parquet(path))
 
 
-def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
-    """Append the rows whose key is not stored yet (exactly once under replays)."""
-    from ..session import shared_dir
-
-    spark = rows.sparkSession
-    fresh = rows.dropDuplicates(keys)
-    if path_exists(spark, path):
-        stored = read_typed(spark, path, rows).select(*keys)
-        fresh = fresh.join(stored, keys, "left_anti")
-    shared_dir(spark)
-    fresh.checkpoint(eager=True).write.mode("append").partitionBy(*partition_by).parquet(path)
-
-
 def row_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, change, changed_columns): the rows that only one table has, or whose values differ.
 
