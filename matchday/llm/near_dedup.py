@@ -27,10 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 REGISTERS = BANDS * BAND_ROWS + 1     # a prime, so that every step visits all registers
-# Buckets up to this size compare all their pairs, larger ones are first compared with
-# a hub and parted, at most so many times.
-SMALL_BUCKET = 16
-HUB_ROUNDS = 2
+# Each text says how it differs from so many hubs, the most central ones that it meets.
+MAIN_HUBS = 2
 
 
 def distinct_shingles(hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,23 +102,17 @@ def _shingle_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             ["body", "shingles"])
 
 
-def _verify(similarity: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = 0
-                if min(len(a), len(b)) >= similarity * max(len(a), len(b)):
-                    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-                    both = int((b[at] == a).sum())
-                keep.append(both >= similarity * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return verify
+def similar_sets(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether the Jaccard similarity of two sorted sets is at least ``similarity``."""
+    both = 0
+    if min(len(a), len(b)) >= similarity * max(len(a), len(b)):
+        at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+        both = int((b[at] == a).sum())
+    return both >= similarity * (len(a) + len(b) - both)
 
 
-def _differing_shingles(similarity: float):
-    """(hub, body, kin, rank, of_hub, of_body) to (body, kin, rank, bands): keys of shingles that only one of hub and body has.
+def telling_differences(text: np.ndarray, hub: np.ndarray, similarity: float) -> np.ndarray:
+    """Shingles that only one of a text and its hub has, as many as it takes to find similar texts by them.
 
     If x and y are similar, but not both of them are similar to the hub, they differ
     from it in a common shingle: otherwise each difference would part them further.
@@ -128,21 +120,28 @@ def _differing_shingles(similarity: float):
     ``1 - similarity`` of its size in shingles that x lacks, and, counted with those
     that only x has, ``1 / similarity - 1`` of its size; so the first few are enough.
     """
-    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    added, removed = np.setdiff1d(text, hub, True), np.setdiff1d(hub, text, True)
+    most = int((1 - similarity) * len(text) + 1e-6)
+    if len(added) > most:
+        return added[:most + 1]
+    left = int((1 / similarity - 1) * len(text) + 1e-6) + 1 - len(added)
+    return np.concatenate([added, removed[:left]])
+
+
+def _compare(similarity: float):
+    """(body, hub, main, of_body, of_hub) to (a, b, similar, keys); only main hubs get keys, of the differences from them."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = []
-            for hub, a, b in zip(batch.column(0).to_pylist(), batch.column(4), batch.column(5), strict=True):
+            similar, keys = [], []
+            for hub, main, a, b in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3), batch.column(4), strict=True):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                added, removed = np.setdiff1d(b, a, True), np.setdiff1d(a, b, True)
-                most = int((1 - similarity) * len(b) + 1e-6)
-                first = added[:most + 1]
-                if len(added) <= most:
-                    left = int((1 / similarity - 1) * len(b) + 1e-6) + 1 - len(added)
-                    first = np.concatenate([added, removed[:left]])
-                bands.append(mixed(first + np.uint64(hub % 2 ** 64)).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), batch.column(3), pa.array(bands, pa.list_(pa.int64()))],
-                                             ["body", "kin", "rank", "bands"])
-    return differ
+                similar.append(similar_sets(a, b, similarity))
+                place = np.frombuffer(hub.as_buffer(), np.uint64)[0]
+                keys.append(mixed(telling_differences(a, b, similarity) + place).view(np.int64) if main else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(similar, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
+                ["a", "b", "similar", "keys"])
+    return compare
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -165,10 +164,34 @@ def components(links: DataFrame) -> DataFrame:
                 ties.select("b", "b").distinct())
 
 
-def _of_two_classes(members: DataFrame, group: str) -> DataFrame:
-    """The members of groups that hold more than one class."""
-    several = members.groupBy(group).agg(F.min("kin").alias("low"), F.max("kin").alias("high")).where("low < high")
-    return members.join(several.select(group), group)
+def pairs_with_hubs(banded: DataFrame) -> DataFrame:
+    """(body, hub, main): each body with the hubs of its buckets, from (band, body).
+
+    The hub of a bucket is the body that shares most buckets.  So a bucket costs a pair
+    for each member, not for each two of them.
+    """
+    shared = banded.groupBy("band").count().where("count > 1")
+    met = stored(banded.join(shared, "band"), "met")
+    members = met.join(met.groupBy("body").agg(F.sum("count").alias("rank")), "body")
+    hubs = members.groupBy("band").agg(F.max(F.struct("rank", "body")).alias("hub"))
+    own = met.select("band", "body").join(hubs, "band").where("body <> hub.body").groupBy("body").agg(
+        F.sort_array(F.collect_set("hub"), asc=False).alias("hubs"))
+    return own.select("body", F.posexplode("hubs").alias("place", "hub")).select(
+        "body", F.col("hub.body").alias("hub"), (F.col("place") < MAIN_HUBS).alias("main"))
+
+
+def pairs_by_differences(compared: DataFrame) -> DataFrame:
+    """(body, hub, main): further pairs of bodies that differ from a main hub in the same shingle.
+
+    ``compared`` is as of ``_compare``.  Only bodies that are not similar to the hub look for
+    others.  Each meets one of those that share a difference with it, similar to the hub
+    if there is such a one, and another one for each difference.
+    """
+    keyed = compared.where("keys is not null").select("a", "similar", F.explode("keys").alias("key"))
+    mates = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("similar").alias("settled"), F.max(
+        F.struct("similar", F.xxhash64("key", "a").alias("turn"), "a")).alias("mate")).where("n > 1 and not settled")
+    return keyed.where("not similar").join(mates, "key").where("a <> mate.a").select(
+        F.greatest("a", "mate.a").alias("body"), F.least("a", "mate.a").alias("hub"), F.lit(False).alias("main")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -181,54 +204,30 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     null or have no words have null for both and are nobody's duplicate.  A text of
     fewer than five words is one shingle.
 
-    Copies meet as one body, however many there are.  In a bucket above
-    ``SMALL_BUCKET`` bodies, all are compared with its hub, the body that shares most
-    buckets.  If they are not all of one class then, those that differ from the hub in
-    the same shingle meet again, which leaves out no similar pair of two classes.  After
-    ``HUB_ROUNDS`` such rounds, all pairs of two classes are compared.
+    Copies meet as one body, however many there are.  Bodies of a bucket are compared with
+    its hub.  Those that are not similar to it are then compared with bodies that differ
+    from the hub in the same shingle, which finds copies of its other members, and of
+    each other.  Both steps cost a few pairs a body, however large a group is.
     """
     prints = stored(docs.select(row_hash(docs).alias("row"), F.col(text).alias("text"))
                     .mapInArrow(_print_documents, "row long, body binary, bands array<long>"), "prints")
     bodies = prints.where("body is not null").groupBy("body").agg(
         F.min(F.struct("row", "bands")).alias("first")).select("body", "first.row", "first.bands")
-    banded = stored(bodies.select("body", "row", F.explode("bands").alias("band")), "bands")
-    shared = banded.groupBy("band").count().where("count > 1")
-    met = stored(banded.join(shared, "band"), "met")
-    central = met.groupBy("body").agg(F.sum("count").alias("rank"))
-    # ``kin`` stands for the class as far as it is known.
-    members = stored(met.select("band", "body", F.xxhash64("body").alias("kin")).join(central, "body"), "members")
-    wanted = met.select("row", "body").distinct()
+    bodies = stored(bodies, "bodies")
+    pairs = stored(pairs_with_hubs(bodies.select("body", F.explode("bands").alias("band"))), "pairs")
+    wanted = bodies.join(pairs.select("body").union(pairs.select("hub")).distinct(), "body").select("row", "body")
     texts = docs.select(row_hash(docs).alias("row"), F.col(text).alias("text")).join(wanted, "row")
     shingles = stored(texts.select("body", "text").mapInArrow(_shingle_documents, "body binary, shingles binary")
                       .dropDuplicates(["body"]), "shingles")
-    links, tested, classes, hub_rounds = None, None, None, HUB_ROUNDS
-    while True:
-        hubs = members.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("rank", "body")).alias("hub"))
-        hubs = stored(hubs.where("size > 1").select("band", "size", F.col("hub.body").alias("hub")), "hubs")
-        if hubs.isEmpty():
-            break
-        by_hub = (F.col("size") > SMALL_BUCKET) & F.lit(hub_rounds > 0)
-        hub_rounds -= 1
-        large = members.join(hubs.where(by_hub), "band").where("body <> hub").select("hub", "body", "rank").distinct()
-        few = members.join(hubs.where(~by_hub), "band").select("band", "body", "kin")
-        pairs = few.join(few.toDF("band", "hub", "other"), "band").where("body < hub and kin <> other").select("body", "hub")
-        pairs = large.select("body", "hub").union(pairs)
-        pairs = pairs.select(F.least("body", "hub").alias("a"), F.greatest("body", "hub").alias("b")).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        found = stored(pairs.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
-                       .select("a", "b", "of_a", "of_b").mapInArrow(_verify(similarity), "a binary, b binary"), "links")
-        if classes is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = stored(components(links), "classes")
-        large = stored(large.join(classes.toDF("body", "class"), "body", "left").select(
-            "hub", "body", F.xxhash64(F.coalesce("class", "body")).alias("kin"), "rank"), "large")
-        parted = _of_two_classes(large, "hub").join(shingles.toDF("hub", "of_hub"), "hub").join(shingles.toDF("body", "of_body"), "body")
-        parted = stored(parted.select(F.xxhash64("hub").alias("hub"), "body", "kin", "rank", "of_hub", "of_body").mapInArrow(
-            _differing_shingles(similarity), "body binary, kin long, rank long, bands array<long>"), "parted")
-        members = stored(_of_two_classes(parted.select("body", "kin", "rank", F.explode("bands").alias("band")), "band"), "members")
-    if links is None:
-        return prints.select("row", "body", F.col("body").alias("class"))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(shingles.toDF("body", "of_body"), "body").join(shingles.toDF("hub", "of_hub"), "hub")
+        return stored(both.select("body", "hub", "main", "of_body", "of_hub").mapInArrow(
+            _compare(similarity), "a binary, b binary, similar boolean, keys array<long>"), "compared")
+
+    near = compare(pairs)
+    links = near.union(compare(pairs_by_differences(near))).where("similar").select("a", "b")
+    classes = stored(components(links), "classes")
     return prints.select("row", "body").join(classes.toDF("body", "class"), "body", "left").select(
         "row", "body", F.coalesce("class", "body").alias("class"))
 

@@ -38,19 +38,17 @@ def classes_of(texts):
     return group
 
 
-def test_same_classes_as_all_pairs(spark, monkeypatch):
+def test_same_classes_as_all_pairs(spark):
     texts = made_up_documents(random.Random(5))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     want = defaultdict(set)
     for i, g in enumerate(classes_of(texts)):
         want[g].add(i)
-    for small in (4, 64):
-        monkeypatch.setattr(near_dedup, "SMALL_BUCKET", small)
-        rows = near_duplicate_classes(docs).join(docs.select("doc_id", row_hash(docs).alias("row")), "row").collect()
-        got = defaultdict(set)
-        for r in rows:
-            got[bytes(r["class"]) if r["class"] else r.doc_id].add(r.doc_id)
-        assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
+    rows = near_duplicate_classes(docs).join(docs.select("doc_id", row_hash(docs).alias("row")), "row").collect()
+    got = defaultdict(set)
+    for r in rows:
+        got[bytes(r["class"]) if r["class"] else r.doc_id].add(r.doc_id)
+    assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
     kept = {r.doc_id for r in drop_near_duplicates(docs).collect()}
     assert kept == {min(g) for g in want.values()}
 
