@@ -8,12 +8,12 @@ feed is discovered: its keys, their JSON value kinds and their order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.schemas import (BOOTSTRAP_SCHEMA, FIXTURES_SCHEMA, LIVE_SCHEMA,
                                  PICKS_SCHEMA, REQUIRED_PICK_FIELDS, STRING_METRICS)
-from ..session import shared_dir
+from ..session import shared_dir, stored
 from ..sources.landing import read_feed
 from ..sources.storage import ALWAYS_NULL
 from .validation import classified_feed, current_feed, latest_per_key
@@ -28,6 +28,21 @@ def bootstrap_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(usable, ["response_id"])
 
 
+def numbered_snapshots(snapshots: DataFrame) -> DataFrame:
+    """(response_id, fetched_at, snap): bootstrap replies numbered from 1 in fetch order.
+
+    They are numbered range by range, so no task orders all of them.
+    """
+    by_fetch = ["fetched_at", "response_id"]
+    ranges = stored(snapshots.select(*by_fetch).repartitionByRange(*by_fetch).withColumn("range", F.spark_partition_id()),
+                    "snapshots")
+    counts = ranges.groupBy("range").count()
+    before = counts.select("range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(*by_fetch))
+    return ranges.withColumn("place", place).join(before, "range").select(
+        "response_id", "fetched_at", (F.col("before") + F.col("place")).cast("int").alias("snap"))
+
+
 def current_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bootstrap reply as one row; the job fails without one."""
     return (current_feed(spark, data_dir, "bootstrap", fail_without_usable=True)

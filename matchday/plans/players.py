@@ -63,19 +63,12 @@ def points_per_cost(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.rank().over(w).cast("int").alias("position_rank"))
 
 
-def _indexed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable bootstrap snapshots numbered in fetch order (bounded: one per fetch)."""
-    snaps = decode.bootstrap_snapshots(spark, data_dir)
-    w = Window.orderBy("fetched_at", "response_id")
-    return snaps.withColumn("snap", F.row_number().over(w))
-
-
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per unbroken spell of a player at a team across snapshots."""
-    snaps = _indexed_snapshots(spark, data_dir)
-    order = snaps.select("snap", "fetched_at")
-    listings = decode.snapshot_players(snaps.drop("snap")).join(
-        snaps.select("response_id", "snap"), "response_id").select("id", "snap", "team_id")
+    snaps = decode.bootstrap_snapshots(spark, data_dir)
+    order = decode.numbered_snapshots(snaps)
+    listings = decode.snapshot_players(snaps).join(
+        order.select("response_id", "snap"), "response_id").select("id", "snap", "team_id")
     w = Window.partitionBy("id").orderBy("snap")
     starts = (listings
               .withColumn("__new", F.when((F.lag("snap").over(w) == F.col("snap") - 1)
@@ -87,14 +80,14 @@ def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.max("snap").alias("last_snap")))
     frm = order.select(F.col("snap").alias("first_snap"), F.col("fetched_at").alias("valid_from"))
     to = order.select((F.col("snap") - 1).alias("last_snap"), F.col("fetched_at").alias("valid_to"))
-    return (spells.join(F.broadcast(frm), "first_snap").join(F.broadcast(to), "last_snap", "left")
+    return (spells.join(frm, "first_snap").join(to, "last_snap", "left")
             .select("id", "team_id", "valid_from", "valid_to"))
 
 
 def player_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = _indexed_snapshots(spark, data_dir)
-    listings = decode.snapshot_players(snaps.drop("snap")).join(
-        snaps.select("response_id", "snap"), "response_id")
+    snaps = decode.bootstrap_snapshots(spark, data_dir)
+    listings = decode.snapshot_players(snaps).join(
+        decode.numbered_snapshots(snaps).select("response_id", "snap"), "response_id")
     w = Window.partitionBy("id").orderBy("snap")
     prev = listings.select("id", "snap", F.col("fetched_at").alias("changed_at"),
                            F.lag("now_cost").over(w).alias("old_cost"),
@@ -137,22 +130,18 @@ def gw_summary_as_of(spark: SparkSession, data_dir: str,
 
     The as-of snapshot of gameweek g is the latest usable bootstrap fetched
     before the deadline of g+1 (the current one for the last gameweek or
-    when none qualifies).  Snapshots and deadlines are both bounded by the
-    season calendar, so they are matched with one ordered window.
+    when none qualifies).  Deadlines are bounded by the season calendar: each
+    snapshot is added to the gameweeks it can stand for, and the latest one of
+    each is kept with partial aggregates.
     """
     snaps = decode.bootstrap_snapshots(spark, data_dir)
     current = decode.current_bootstrap(spark, data_dir)
-    calendar = decode.snapshot_events(current).select("gameweek", "deadline")
-    marks = (snaps.select(F.col("fetched_at").alias("t"), F.lit(None).cast("int").alias("gameweek"),
-                          "response_id")
-             .unionByName(calendar.select(F.col("deadline").alias("t"),
-                                          (F.col("gameweek") - 1).alias("gameweek"),
-                                          F.lit(None).cast("bigint").alias("response_id"))))
-    w = (Window.orderBy(F.col("t"), F.col("gameweek").isNotNull().cast("int").desc(),
-                        "response_id").rowsBetween(Window.unboundedPreceding, -1))
-    chosen = (marks.withColumn("before", F.last("response_id", ignorenulls=True).over(w))
-              .where(F.col("gameweek").between(1, last_gameweek - 1))
-              .select("gameweek", F.col("before").alias("snap_id")))
+    calendar = decode.snapshot_events(current).where(F.col("gameweek").between(2, last_gameweek) & F.col("deadline").isNotNull())
+    deadlines = calendar.groupBy().agg(F.collect_list(F.struct((F.col("gameweek") - 1).alias("gameweek"), "deadline")).alias("d"))
+    known = F.from_json(F.lit(deadlines.select(F.to_json("d")).first()[0]), "array<struct<gameweek: int, deadline: timestamp>>")
+    open_weeks = F.transform(F.filter(known, lambda d: F.col("fetched_at") < d.deadline), lambda d: d.gameweek)
+    chosen = (snaps.select("fetched_at", "response_id", F.explode(open_weeks).alias("gameweek")).groupBy("gameweek")
+              .agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("snap_id")))
     current_id = current.select("response_id").first()[0]
     weeks = spark.range(1, last_gameweek + 1).select(F.col("id").cast("int").alias("gameweek"))
     as_of = (weeks.join(chosen, "gameweek", "left")
@@ -272,7 +261,3 @@ def dream_team_points(spark: SparkSession, data_dir: str) -> DataFrame:
         options.append(F.col("1")[g] + F.col("2")[d] + F.col("3")[m] + F.col("4")[f])
     best = F.greatest(*options) if len(options) > 1 else options[0]
     return wide.select("gameweek", best.cast("bigint").alias("best_points"))
-
-
-# Squad rules: players per position (goalkeepers, defenders, midfielders,
-# forwards), the budget in tenths of a million, and the most players from one team.

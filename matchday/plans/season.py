@@ -113,8 +113,8 @@ def read_summary(spark: SparkSession, root: str, season: str | int,
                  gameweek: int | None = None) -> DataFrame:
     """The stored summary (or one gameweek of it) in summary column order."""
     path = summary_path(root, season)
-    stored = storage.read_dataset(spark, path, gameweek)
-    return stored.select(*ordered_summary_columns(spark, path, stored.columns, gameweek=gameweek))
+    rows = storage.read_dataset(spark, path, gameweek)
+    return rows.select(*ordered_summary_columns(rows.columns))
 
 
 def backfill(spark: SparkSession, data_dir: str, root: str, season: str | int,
@@ -152,22 +152,11 @@ def season_table_name(season: str | int) -> str:
     return f"{season}_gw_summary"
 
 
-def ordered_summary_columns(spark: SparkSession, path: str, columns: list[str],
-                            horizon: int = HORIZON, gameweek: int | None = None) -> list[str]:
-    """Summary column order for a read of ``gameweek``, or of all partitions merged.
-
-    Statistics columns follow that partition, or the latest, then any that
-    only older partitions have.
-    """
+def ordered_summary_columns(columns: list[str], horizon: int = HORIZON) -> list[str]:
+    """Summary column order: keys, statistics as they come, then the fixed columns."""
     fixed = fixed_summary_columns(horizon)
-    latest = storage.stored_gameweeks(spark, path) if gameweek is None else [gameweek]
-    preferred: list[str] = []
-    if latest:
-        newest = spark.read.parquet(f"{path}/gameweek={latest[-1]}").columns
-        preferred = [c for c in newest if c not in fixed]
-    stats = preferred + [c for c in columns if c not in fixed and c not in preferred]
-    tail = [c for c in fixed if c not in ("id", "gameweek")]
-    return ["id", "gameweek", *stats, *[c for c in tail if c in columns]]
+    return ["id", "gameweek", *[c for c in columns if c not in fixed],
+            *[c for c in fixed if c not in ("id", "gameweek") and c in columns]]
 
 
 def publish_season(spark: SparkSession, root: str, season: str | int,
@@ -179,7 +168,7 @@ def publish_season(spark: SparkSession, root: str, season: str | int,
     """
     path = summary_path(root, season)
     merged = storage.read_dataset(spark, path)
-    ordered = merged.select(*ordered_summary_columns(spark, path, merged.columns))
+    ordered = merged.select(*ordered_summary_columns(merged.columns))
     name = table or season_table_name(season)
     storage.publish_table(ordered, name, location)
     return season_table(spark, name)

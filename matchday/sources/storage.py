@@ -5,6 +5,7 @@ Layout under a storage root::
     {root}/{season}/player_info/            snapshot, replaced whole
     {root}/{season}/gw_summary/gameweek=N/  one partition per gameweek
     {root}/{season}/gw_summary_commits/     one row per start and end of a partition write
+    {root}/{season}/gw_summary_columns/     the columns of each gameweek and their types
     {root}/{season}/gw_summary_sources/     fingerprints of the replies behind each gameweek
 
 Gameweek partitions are written with dynamic partition overwrite: a write
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_LOG = "gameweek INT, state STRING, n_rows BIGINT, logged_at TIMESTAMP"
+COLUMN_LOG = "gameweek INT, columns ARRAY<STRUCT<name: STRING, type: STRING>>, logged_at TIMESTAMP"
 SOURCE_LOG = "gameweek INT, fingerprint STRING, logged_at TIMESTAMP"
 # Column metadata of statistics that no reply of the run gives a value.
 ALWAYS_NULL = "always_null"
@@ -62,8 +64,9 @@ def write_gameweeks(df: DataFrame, path: str, gameweeks: list[int]) -> tuple[lis
     The write is one job, logged before it starts and after it finishes, so a
     restart can tell a whole partition from one that a stopped run left.  A
     selected gameweek without rows keeps its stored partition.  Statistics that
-    were null throughout have no known type and are left out.  Returns the selected
-    gameweeks that were written, and those present in storage afterwards.
+    were null throughout have no type yet: they are not in the files, but noted among
+    the gameweek's columns.  Returns the selected gameweeks that were written, and
+    those present in storage afterwards.
     """
     if not gameweeks:
         return [], []
@@ -79,10 +82,30 @@ def write_gameweeks(df: DataFrame, path: str, gameweeks: list[int]) -> tuple[lis
     stored = stored_rows(spark, path)
     written = {g: stored[g] for g in gameweeks if counts.get.get(str(g))}
     kept = {g: before[g] for g in gameweeks if g in before and g not in written}
+    log_columns(spark, path, df, sorted(written))
     log_write(spark, path, "finished", written | kept)
     return sorted(written), sorted(g for g in set(gameweeks) if g in stored)
 
 
+def log_columns(spark: SparkSession, path: str, df: DataFrame, gameweeks: list[int]) -> None:
+    """Note the columns of written gameweeks, with a null type where no row had a value to tell it."""
+    if gameweeks:
+        columns = [(f.name, None if f.metadata.get(ALWAYS_NULL) else f.dataType.simpleString()) for f in df.schema
+                   if f.name != "gameweek"]
+        now = datetime.now(timezone.utc)
+        log = spark.createDataFrame([(g, columns, now) for g in gameweeks], COLUMN_LOG)
+        log.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}_columns")
+
+
+def logged_columns(spark: SparkSession, path: str) -> dict[int, dict[str, str | None]]:
+    """The noted columns of each gameweek and their types."""
+    log = f"{path.rstrip('/')}_columns"
+    if not path_exists(spark, log):
+        return {}
+    last = spark.read.schema(COLUMN_LOG).parquet(log).groupBy("gameweek").agg(F.max_by("columns", "logged_at").alias("c"))
+    return {r.gameweek: {c.name: c.type for c in r.c} for r in last.collect()}
+
+
 def log_sources(spark: SparkSession, path: str, prints: dict[int, str]) -> None:
     """Note the fingerprints of the replies that stored gameweeks were made from."""
     if prints:
@@ -162,20 +185,49 @@ def committed_gameweeks(spark: SparkSession, path: str) -> list[int]:
 
 
 def read_dataset(spark: SparkSession, path: str, gameweek: int | None = None) -> DataFrame:
-    """Read a gameweek dataset, all partitions merged by column name.
+    """Read a gameweek dataset, or one partition of it, merged by column name.
 
-    A column that is whole numbers in one partition and decimals in another is
-    read as decimals; any other mix as text.  With ``gameweek`` only that
-    partition's folder is opened.
+    Columns and types come from the notes of the runs that wrote the partitions, so no
+    file is opened to find them.  A column that is whole numbers in one partition and
+    decimals in another is read as decimals; any other mix as text, as is a column
+    that never had a value.  The latest gameweek's columns come first.
     """
+    weeks = stored_gameweeks(spark, path) if gameweek is None else [int(gameweek)]
+    known = logged_columns(spark, path)
+    if not weeks or not known.keys() >= {*weeks}:
+        return read_unnoted(spark, path, gameweek)
+    types: dict[str, T.DataType] = {}
+    for columns in known.values():
+        for name, kind in columns.items():
+            if kind:
+                given = T.DataType.fromDDL(kind)
+                types[name] = wider(types.get(name, given), given)
+    names = list(dict.fromkeys(name for g in reversed(weeks) for name in known[g]))
+    alike: dict[str, list[int]] = {}
+    for g in weeks:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in known[g].items() if kind)
+        alike.setdefault(f"{schema}, gameweek INT", []).append(g)
+    parts = []
+    for schema, some in alike.items():
+        part = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/gameweek={g}" for g in some])
+        parts.append(part.select(*[(F.col(f"`{name}`") if name in part.columns else F.lit(None))
+                                   .cast(types.get(name, T.StringType())).alias(name) for name in names], "gameweek"))
+    return reduce(DataFrame.union, parts)
+
+
+def read_unnoted(spark: SparkSession, path: str, gameweek: int | None = None) -> DataFrame:
+    """Read partitions that other writers left without notes, by the columns of their files."""
     if gameweek is not None:
         return spark.read.option("basePath", path).parquet(f"{path}/gameweek={int(gameweek)}")
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
+        merged = spark.read.option("mergeSchema", "true").parquet(path)
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    return read_widened(spark, path)
+        merged = read_widened(spark, path)
+    weeks = stored_gameweeks(spark, path)
+    latest = spark.read.parquet(f"{path}/gameweek={weeks[-1]}").columns if weeks else []
+    return merged.select(*latest, *[c for c in merged.columns if c not in latest])
 
 
 def read_widened(spark: SparkSession, path: str) -> DataFrame:

@@ -137,6 +137,20 @@ def test_partitions_of_separate_runs_merge(spark, root):
     assert table.agg(F.sum("goals")).first()[0] == 5.5
 
 
+def test_columns_come_from_the_notes(spark, root):
+    path = season.summary_path(root, 2026)
+    unknown = F.lit(None).cast("string").alias("goals", metadata={storage.ALWAYS_NULL: True})
+    storage.write_gameweeks(spark.range(1).select("id", F.lit(1).alias("gameweek"), unknown), path, [1])
+    assert storage.read_dataset(spark, path).dtypes == [("id", "bigint"), ("goals", "string"), ("gameweek", "int")]
+    storage.write_gameweeks(_week(spark, 2, "4L", saves="7L"), path, [2])
+    assert season.read_summary(spark, root, 2026).dtypes == [
+        ("id", "bigint"), ("gameweek", "int"), ("saves", "bigint"), ("goals", "bigint")]
+    assert season.read_summary(spark, root, 2026, 1).dtypes == [("id", "bigint"), ("gameweek", "int"), ("goals", "bigint")]
+    # A partition that someone else wrote has no notes; its file tells the columns.
+    _week(spark, 3, "5L").write.mode("append").partitionBy("gameweek").parquet(path)
+    assert sorted(r.goals or 0 for r in season.read_summary(spark, root, 2026).collect()) == [0, 4, 5]
+
+
 def test_resume_rebuilds_replaced_and_deleted_partitions(spark, sf_small, root):
     season.run_summary(spark, sf_small, root, 2026, gameweeks=[1, 2])
     path = season.summary_path(root, 2026)
