@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
+from matchday.operators import decode
 from matchday.plans import feeds, players, players_sql, teams
+from matchday.sources import landing
 from compare import assert_same, duckdb_result
 
 CASES = [
@@ -66,3 +71,20 @@ MORE = [
 @pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
 def test_more_match_reference_sql(spark, sf_small, name, job, sql):
     assert_same(job(spark, sf_small), sf_small, sql)
+
+
+def test_replacements_by_hand(spark, sf_small):
+    squad = feeds.squad_picks(spark, sf_small).where("manager_id = 27182 and gameweek = 30").collect()
+    body = (landing.read_feed(spark, sf_small, "picks").where("manager_id = 27182 and gameweek = 30 and status = 200")
+            .orderBy(F.desc("fetched_at"), F.desc("response_id")).first().body)
+    bank = json.loads(body)["entry_history"]["bank"] or 0
+    form = {r.id: r.form for r in players.player_form(spark, sf_small).where("gameweek = 29").collect()}
+    known = {r.id: r for r in decode.snapshot_players(decode.current_bootstrap(spark, sf_small)).collect()}
+    mine, want = {r.id for r in squad}, []
+    for pick in (known[i] for i in mine if i in known):
+        better = [p for p in known.values() if p.id not in mine and p.position == pick.position
+                  and p.now_cost <= pick.now_cost + bank and form.get(p.id, 0.0) > form.get(pick.id, 0.0)]
+        better.sort(key=lambda p: (-form.get(p.id, 0.0), p.now_cost, p.id))
+        want += [(pick.id, rank, p.id) for rank, p in enumerate(better[:3], 1)]
+    got = [tuple(r)[:3] for r in players.replacement_suggestions(spark, sf_small).collect()]
+    assert want and sorted(got) == sorted(want)
