@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.json_shape import with_reason
 from ..functions.schemas import (BOOTSTRAP_SCHEMA, FIXTURES_SCHEMA, LIVE_SCHEMA,
                                  PICKS_SCHEMA, REQUIRED_PICK_FIELDS, STRING_METRICS)
 from ..session import shared_dir, stored
-from ..sources.landing import read_feed
+from ..sources.landing import REQUEST_KEY, read_feed
 from ..sources.storage import ALWAYS_NULL
-from .validation import classified_feed, current_feed, latest_per_key
+from .validation import classified_feed, current_feed, current_responses_of, latest_per_key
 
 # ---------------------------------------------------------------- bootstrap
 
@@ -377,13 +378,26 @@ def current_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.withColumn("void", squad_void(F.col("p.picks")))
 
 
+def current_polled_picks(spark: SparkSession, data_dir: str, where: Column) -> DataFrame:
+    """The current usable picks reply per request, for managers who are polled over and over.
+
+    Equal replies to a request are first reduced to the latest one, so each different
+    body is parsed once.
+    """
+    request = [*REQUEST_KEY, "status", "body"]
+    latest = (read_feed(spark, data_dir, "picks").where(where).groupBy(*request)
+              .agg(F.max(F.struct("fetched_at", "response_id")).alias("last")).select(*request, "last.*"))
+    return current_responses_of(with_reason(latest, "picks"))
+
+
 def fail_on_picks_outage(spark: SparkSession, data_dir: str, manager_id: int, stats: DataFrame) -> DataFrame:
     """``stats``, failing for a gameweek whose picks were fetched but never answered with JSON.
 
     "Not found" is an answer: the manager had no squad.  An error page is not, and
     taking it for one would overwrite a stored squad with nulls.
     """
-    own = read_feed(spark, data_dir, "picks").where(F.col("manager_id") == manager_id)
+    own = (read_feed(spark, data_dir, "picks").where(F.col("manager_id") == manager_id)
+           .select("gameweek", "body").distinct())
     outages = (own.groupBy("gameweek").agg(F.count(F.try_parse_json("body")).alias("answers"))
                .where("answers = 0").select("gameweek", F.lit(True).alias("__outage")))
     failing = F.when(F.col("__outage"), F.raise_error(F.concat(
@@ -442,10 +456,12 @@ def current_squads_for(spark: SparkSession, data_dir: str, manager_id: int | Non
         where = where & (F.col("manager_id") == F.lit(manager_id))
     if gameweeks is not None:
         where = where & F.col("gameweek").isin([int(g) for g in gameweeks])
-    usable = classified_feed(spark, data_dir, "picks", where=where).where("usable")
-    decoded = usable.select("manager_id", "gameweek", "response_id", "fetched_at",
-                            F.from_json("body", PICKS_SCHEMA).alias("p"))
-    current = latest_per_key(decoded, ["manager_id", "gameweek"])
+    columns = ["manager_id", "gameweek", "response_id", "fetched_at", F.from_json("body", PICKS_SCHEMA).alias("p")]
+    if manager_id is not None:
+        current = current_polled_picks(spark, data_dir, where).select(*columns)
+    else:
+        usable = classified_feed(spark, data_dir, "picks", where=where).where("usable")
+        current = latest_per_key(usable.select(*columns), ["manager_id", "gameweek"])
     return current.withColumn("void", squad_void(F.col("p.picks")))
 
 
@@ -463,7 +479,7 @@ def source_fingerprints(spark: SparkSession, data_dir: str, manager_id: int, gam
     live = current_live(spark, data_dir, fail_without_usable=False, gameweeks=gameweeks).select(
         "gameweek", F.lit("live").alias("source"), F.sha2("body", 256).alias("digest"))
     asked = (F.col("manager_id") == manager_id) & F.col("gameweek").isin([int(g) for g in gameweeks])
-    picks = current_feed(spark, data_dir, "picks", where=asked).select(
+    picks = current_polled_picks(spark, data_dir, asked).select(
         "gameweek", F.concat(F.lit("picks of "), F.col("manager_id")).alias("source"), F.sha2("body", 256).alias("digest"))
     pairs = F.transform(F.from_json("body", FIXTURES_SCHEMA), lambda f: F.struct(f.team_h, f.team_a))
     events = [e for e in range(min(gameweeks) + 1, max(gameweeks) + horizon + 1) if e <= last_gameweek]
