@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.text_arrays import Words, blocks, find_words, string_bytes
+from matchday.llm.text_arrays import Words, blocks, find_words, run_hashes, string_bytes
 from matchday.session import stored
 
 WINDOW = 10
@@ -29,14 +29,15 @@ MATCH_FIELDS = "array<struct<item_id: string, item_word: int, doc_word: int, n_w
 
 
 class TestPassages(NamedTuple):
-    """Distinct windows of a benchmark part, and the items and places they come from."""
+    """Distinct windows of a benchmark part, and the items they come from."""
 
     item_ids: list[str | None]
+    words: Words
     vocabulary: np.ndarray   # sorted word hashes; a word's number is its place here, from 1
     windows: np.ndarray      # word numbers, one row a window, 0 after a short item's end
     lengths: np.ndarray
     owner_from: np.ndarray   # window i belongs to owners[owner_from[i]:owner_from[i + 1]]
-    owners: np.ndarray       # (item, word) pairs
+    owners: np.ndarray       # items, each once a window
 
 
 def index_benchmark(item_ids: list[str | None], texts: list[str | None], window: int = WINDOW) -> TestPassages:
@@ -50,10 +51,9 @@ def index_benchmark(item_ids: list[str | None], texts: list[str | None], window:
     lengths = np.minimum(left[starts], window)
     grid[np.arange(window) >= lengths[:, None]] = 0
     distinct, which = np.unique(grid, axis=0, return_inverse=True)
-    order = np.argsort(which.ravel(), kind="stable")
-    owned = np.stack([item[starts], starts - words.first[item[starts]]], 1)[order]
-    return TestPassages(item_ids, vocabulary, distinct, (distinct > 0).sum(1),
-                        np.searchsorted(which.ravel()[order], np.arange(len(distinct) + 1)), owned)
+    owned = np.unique(np.stack([which.ravel(), item[starts]], 1), axis=0)
+    return TestPassages(item_ids, words, vocabulary, distinct, (distinct > 0).sum(1),
+                        np.searchsorted(owned[:, 0], np.arange(len(distinct) + 1)), owned[:, 1])
 
 
 def suffix_array(numbers: np.ndarray, starts: np.ndarray, depth: int, largest: int) -> np.ndarray:
@@ -96,17 +96,12 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[owner]
 
 
-def match_words(words: Words, tests: TestPassages) -> tuple[np.ndarray, np.ndarray]:
-    """(begin, match) of a block: words at which hits begin and end, and its longest matches.
-
-    ``begin`` is a difference array over the block's words.  ``match`` has a row
-    (text, item, word of the item, word of the text, number of words) for the
-    longest match of each item in each text, the earliest if several are as long.
-    """
+def find_windows(words: Words, tests: TestPassages) -> tuple[np.ndarray, np.ndarray]:
+    """(window, word of the block) of every place where a window of the benchmark stands."""
     total, window = len(words.hashes), tests.windows.shape[1]
-    delta, none = np.zeros(total + 1, np.int64), np.zeros((0, 5), np.int64)
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64)
     if not total or not len(tests.windows):
-        return delta, none
+        return none
     place = np.minimum(np.searchsorted(tests.vocabulary, words.hashes), len(tests.vocabulary) - 1)
     known = tests.vocabulary[place] == words.hashes
     numbers = np.concatenate([np.where(known, place + 1, 0), np.zeros(window, np.int64)])
@@ -117,31 +112,75 @@ def match_words(words: Words, tests: TestPassages) -> tuple[np.ndarray, np.ndarr
     starts = np.flatnonzero(stop - np.arange(total) >= tests.lengths.min())
     suffixes = suffix_array(numbers, starts, window, len(tests.vocabulary))
     if not len(suffixes):
-        return delta, none
+        return none
     low, high = search(numbers, suffixes, tests)
     which, at = ranges(low, high - low)
     at = suffixes[at]
     inside = at + tests.lengths[which] <= words.first[text[at] + 1]
-    which, at = which[inside], at[inside]
+    return which[inside], at[inside]
+
+
+def hit_words(words: Words, tests: TestPassages, which: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each word of the block lies in one of the windows found."""
+    delta = np.zeros(len(words.hashes) + 1, np.int64)
     np.add.at(delta, at, 1)
     np.add.at(delta, at + tests.lengths[which], -1)
-    # Windows that follow each other in both texts are parts of one longer match.
-    hit, owner = ranges(tests.owner_from[which], np.diff(tests.owner_from)[which])
-    item, item_word = tests.owners[owner].T
-    at, length = at[hit], tests.lengths[which[hit]]
-    order = np.lexsort((at, at - item_word, item, text[at]))
-    at, length, item, item_word = at[order], length[order], item[order], item_word[order]
-    if not len(at):
-        return delta, none
-    follows = ((np.diff(at) == 1) & (np.diff(item_word) == 1) & (np.diff(item) == 0) & (np.diff(text[at]) == 0))
-    heads = np.flatnonzero(np.concatenate([[True], ~follows]))
-    length = np.diff(np.append(heads, len(at))) - 1 + length[heads]
-    at, item, item_word = at[heads], item[heads], item_word[heads]
-    match = np.stack([text[at], item, item_word, at - words.first[text[at]], length], 1)
-    match = match[np.lexsort((match[:, 3], -length, item, text[at]))]
-    first = np.ones(len(match), bool)
-    first[1:] = (np.diff(match[:, :2], axis=0) != 0).any(1)
-    return delta, match[first]
+    return np.cumsum(delta)[:-1] > 0
+
+
+def longest_matches(own: np.ndarray, places: np.ndarray, items: np.ndarray, tests: TestPassages) -> np.ndarray:
+    """(item, word of the item, word of the text, number of words) of each item's longest match in a text.
+
+    ``own`` has the text's word hashes, ``places`` the words, in order, at which windows
+    stand.  The length is found by halving: a run of some length is in the text if its
+    hash is among those of the runs from ``places``.  So texts and items that repeat
+    themselves cost no more than others.  Of several longest matches the earliest counts.
+    """
+    begin, sizes = tests.words.first[items], np.diff(tests.words.first)[items]
+    owner, at = ranges(begin, sizes)
+    test, left = tests.words.hashes[at], (begin + sizes)[owner] - at
+    best = np.zeros((len(items), 4), np.int64)
+    best[:, 0] = items
+
+    def look_up(length: int, tried: np.ndarray) -> None:
+        runs = run_hashes(own, length)
+        runs = runs[places[places < len(runs)]]
+        starts = np.flatnonzero(tried[owner] & (left >= length))
+        if not len(runs) or not len(starts):
+            return
+        wanted, order = run_hashes(test, length)[starts], np.argsort(runs, kind="stable")
+        nearest = order[np.minimum(np.searchsorted(runs, wanted, sorter=order), len(runs) - 1)]
+        same = runs[nearest] == wanted
+        starts, found = starts[same], places[nearest[same]]
+        earliest = np.lexsort((found, owner[starts]))
+        item, first = np.unique(owner[starts][earliest], return_index=True)
+        start = starts[earliest[first]]
+        best[item, 1:] = np.stack([at[start] - begin[item], found[earliest[first]], np.full(len(item), length)], 1)
+
+    shortest = np.minimum(sizes, tests.windows.shape[1])
+    for length in np.unique(shortest):
+        look_up(length, shortest == length)
+    step = 1 << int(sizes.max()).bit_length()
+    while step := step >> 1:
+        longer = best[:, 3] + step
+        for length in np.unique(longer[longer <= np.minimum(sizes, len(own))]):
+            look_up(length, longer == length)
+    return best
+
+
+def match_texts(words: Words, tests: TestPassages, which: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text of the block with windows, and its longest match with every item that has one of them."""
+    text = words.text_of()[at]
+    order = np.lexsort((at, text))
+    which, at = which[order], at[order]
+    texts, bounds = np.unique(text[order], return_index=True)
+    bounds = np.append(bounds, len(at))
+    for row, begin, end in zip(texts.tolist(), bounds[:-1], bounds[1:], strict=True):
+        windows = np.unique(which[begin:end])
+        _, owner = ranges(tests.owner_from[windows], np.diff(tests.owner_from)[windows])
+        first = words.first[row]
+        yield row, longest_matches(words.hashes[first:words.first[row + 1]], np.unique(at[begin:end]) - first,
+                                   np.unique(tests.owners[owner]), tests)
 
 
 def benchmark_parts(benchmark: DataFrame, text: str, window: int = WINDOW,
@@ -156,13 +195,6 @@ def benchmark_parts(benchmark: DataFrame, text: str, window: int = WINDOW,
         yield benchmark.sparkSession.sparkContext.broadcast(index), part < count - 1
 
 
-def search_block(batch: pa.RecordBatch, text: int, part: TestPassages) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of a block of rows, which of them are hit, and the longest matches."""
-    words = find_words(*string_bytes(batch.column(text)))
-    delta, matches = match_words(words, part)
-    return words, np.cumsum(delta)[:-1] > 0, matches
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                        window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:
     """Per document: its ``key``, ``n_words``, ``n_hit`` and ``matches``.
@@ -189,11 +221,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 def _reporter(part: Broadcast, more: bool):
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1):
-            words, hit, matches = search_block(batch, 1, part.value)
+            words = find_words(*string_bytes(batch.column(1)))
+            windows = find_windows(words, part.value)
+            hit = hit_words(words, part.value, *windows)
             lists = batch.column(5).to_pylist()
-            for row, item, item_word, doc_word, length in matches.tolist():
-                lists[row].append({"item_id": part.value.item_ids[item], "item_word": item_word,
-                                   "doc_word": doc_word, "n_words": length})
+            for row, matches in match_texts(words, part.value, *windows):
+                lists[row] += [{"item_id": part.value.item_ids[item], "item_word": item_word, "doc_word": doc_word,
+                                "n_words": length} for item, item_word, doc_word, length in matches.tolist()]
             before = [b"" if b is None else b for b in batch.column(4).to_pylist()]
             if any(before):
                 hit |= np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8), count=n)
@@ -224,7 +258,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 def _cleaner(part: Broadcast, text: int):
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text):
-            words, hit, _ = search_block(batch, text, part.value)
+            words = find_words(*string_bytes(batch.column(text)))
+            hit = hit_words(words, part.value, *find_windows(words, part.value))
             hits = np.concatenate([[0], np.cumsum(hit)])[words.first]
             yield batch.filter(pa.array(np.diff(hits) == 0))
     return clean

@@ -104,13 +104,18 @@ def find_words(data: np.ndarray, starts: np.ndarray, beginning: int | None = Non
     return Words(hashes, np.searchsorted(begin, starts))
 
 
+def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` values from each place on, as far as there are as many."""
+    if len(values) < length:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(_BASE, len(values)), out=sums[1:])
+    return mixed((sums[length:] - sums[:-length]) * _power_table(_INVERSE, len(values))[:len(values) - length + 1])
+
+
 def byte_runs(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each place on, as far as there are as many."""
-    if len(data) < length:
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    return mixed((sums[length:] - sums[:-length]) * _power_table(_INVERSE, len(data))[:len(data) - length + 1])
+    return run_hashes(_BYTES[data], length)
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

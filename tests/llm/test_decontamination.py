@@ -58,3 +58,10 @@ def test_odd_rows(spark, odd_documents):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 2
     assert drop_contaminated(docs, bench.limit(0)).count() == docs.count()
     assert find_contamination(docs.limit(0), bench).count() == 0
+
+
+def test_one_word_repeated_in_text_and_benchmark(spark):
+    docs = spark.createDataFrame([(1, "license " * 100_000), (2, "a " + "b c " * 50_000)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "license " * 60_000), (2, "c b " * 30_000 + "a")], "item_id long, text string")
+    found = {r.doc_id: (r.n_hit, [tuple(m) for m in r.matches]) for r in find_contamination(docs, bench).collect()}
+    assert found == {1: (100_000, [("1", 0, 0, 60_000)]), 2: (100_000, [("2", 0, 2, 60_000)])}
