@@ -1,16 +1,17 @@
 """Finding licence notices by their rarest words.
 
 The index holds the highest-IDF words of each notice's mandatory phrase with their
-places.  A word of a document that is in the index says where the notice would have to
-start; words that agree on a start make a candidate, whose mandatory phrase is then
-read in the document itself.  A word that no document has rules its notice out.
+places.  A document's places of a notice's rarest word say where the notice would have
+to start; the starts on which its other rare words agree are candidates, whose mandatory
+phrase is then read in the document itself.  A word that no document has rules its
+notice out.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.columns import ascii_lower
@@ -29,6 +30,9 @@ class Notice(NamedTuple):
     text: str      # lower case, words separated by single spaces
     key: str       # the part of it that must be there word by word
 
+    def key_at(self) -> int:
+        return self.text[:self.text.index(self.key)].count(" ")
+
 
 PHRASES = [
     Notice("mit", "under the mit license", "under the mit license"),
@@ -66,22 +70,45 @@ def _rare_words(notices: list[Notice]) -> list[str]:
     return sorted({w for n in notices for w in n.key.split()} - COMMON)
 
 
-def build_index(words: DataFrame, notices: list[Notice]) -> DataFrame:
-    """The postings of the rarest words of each notice's key over all documents.
+def build_index(rare: DataFrame, notices: list[Notice]) -> dict[int, list[tuple[int, str]]]:
+    """The postings (place, word) of the rarest words of each notice's key, the rarest first.
 
-    ``words`` holds (row, word).  The result has a row for each place of such a word:
-    (word, notice, label, at, body, key, key_at).  It is as long as the notices.
+    ``rare`` has an array of a document's different rare words in each row.  The index is
+    as long as the notices; those with a word that no document has are left out.
     """
-    spark = words.sparkSession
-    key_at = [n.text[:n.text.index(n.key)].count(" ") for n in notices]
-    places = [(w, i, n.label, at, n.text.split(), n.key.split(), key_at[i])
-              for i, n in enumerate(notices) for at, w in enumerate(n.key.split(), key_at[i]) if w not in COMMON]
-    postings = spark.createDataFrame(places, "word string, notice int, label string, at int, body array<string>, "
-                                             "key array<string>, key_at int")
-    frequency = words.distinct().groupBy("word").count()
-    rarity = F.dense_rank().over(Window.partitionBy("notice").orderBy(F.coalesce("count", F.lit(0)), "word"))
-    return (postings.join(frequency, "word", "left").withColumn("rarity", rarity)
-            .where(F.col("rarity") <= INDEXED_WORDS).drop("count", "rarity"))
+    rows = rare.select(F.explode("rare").alias("word")).groupBy("word").count().collect()
+    frequency = {r["word"]: r["count"] for r in rows}
+    index = {}
+    for i, notice in enumerate(notices):
+        words = notice.key.split()
+        rarest = sorted(set(words) - COMMON, key=lambda w: (frequency.get(w, 0), w))[:INDEXED_WORDS]
+        if all(w in frequency for w in rarest):
+            index[i] = [(notice.key_at() + words.index(w), w) for w in rarest]
+    return index
+
+
+def _stands(words: Column, start: Column, body: list[str], at: int = 0) -> Column:
+    """How many words of ``body`` stand in ``words`` from ``start + at`` on."""
+    own = F.transform(F.array(*map(F.lit, body)), lambda w, i: F.get(words, start + i + at).eqNullSafe(w))
+    return F.size(F.filter(own, lambda same: same))
+
+
+def _find(notice: Notice, number: int, postings: list[tuple[int, str]], words: Column, places: Column) -> Column:
+    """The places of one notice in ``words``, given those of all indexed words."""
+    (at, rarest), *others = postings
+    text, key = notice.text.split(), notice.key.split()
+
+    def agree(start: Column) -> Column:
+        fits = start >= 0
+        for other, word in others:
+            fits &= F.get(words, start + other).eqNullSafe(word)
+        return fits & (_stands(words, start, key, notice.key_at()) == len(key))
+
+    starts = F.transform(F.filter(places, lambda place: F.get(words, place) == rarest), lambda place: place - at)
+    found = F.transform(F.filter(starts, agree), lambda start: F.struct(
+        F.lit(number).alias("notice"), F.lit(notice.label).alias("label"), start.alias("start"),
+        (_stands(words, start, text) / len(text)).alias("share")))
+    return F.filter(found, lambda x: x["share"] >= MIN_SHARE)
 
 
 def scan_licenses(docs: DataFrame, notices: list[Notice] | None = None, key: str = "doc_id",
@@ -92,26 +119,19 @@ def scan_licenses(docs: DataFrame, notices: list[Notice] | None = None, key: str
     notice: its number in ``notices``, the word at which it starts, from 0, and the
     share of its words that stand where they should, at least ``MIN_SHARE``.  Words
     are runs of letters, digits and characters beyond ASCII; A-Z count as a-z.  Null
-    and empty texts have no words.  Repeated rows are each scanned.
+    and empty texts have no words.  Repeated rows are each scanned.  The work grows with
+    a text's length, also where it repeats the words of a notice.
     """
     notices = PHRASES + NOTICES if notices is None else notices
-    rare = F.array(*map(F.lit, _rare_words(notices)))
     words = F.regexp_extract_all(ascii_lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0))
-    rows = docs.select(F.col(key).alias("key"), words.alias("words")).select(
-        "key", F.size("words").cast("long").alias("n_words"), F.when(F.arrays_overlap("words", rare), F.col("words")).alias("words"))
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "license-words")
-    seen = (rows.where("words is not null").select("row", "words", F.posexplode("words").alias("place", "word"))
-            .where(F.col("word").isin(_rare_words(notices))))
-    index = stored(build_index(seen.select("row", "word"), notices), "license-index")
-    # A notice must start in the document, so a window from there holds all of it.
-    start = F.col("place") - F.col("at")
-    hits = seen.join(F.broadcast(index), "word").where(start >= 0).select(
-        "row", "notice", "label", start.alias("start"), "body", "key", "key_at",
-        F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("body")).alias("own"))
-    agreed = F.size(F.filter(F.zip_with("own", "body", lambda a, b: a == b), lambda same: same))
-    found = (hits.where(F.slice("own", F.col("key_at") + 1, F.size("key")) == F.col("key"))
-             .withColumn("share", agreed / F.size("body")).where(F.col("share") >= MIN_SHARE)
-             .groupBy("row").agg(F.collect_set(F.struct("notice", "label", "start", "share")).alias("found")))
+    rows = docs.select(F.col(key).alias("key"), words.alias("words"))
+    rows = rows.withColumn("rare", F.array_intersect("words", F.array(*map(F.lit, _rare_words(notices)))))
+    rows = stored(rows.select("key", F.size("words").cast("long").alias("n_words"), "rare",
+                              F.when(F.size("rare") > 0, F.col("words")).alias("words")), "license-words")
+    index = build_index(rows, notices)
     none = F.array().cast("array<struct<notice: int, label: string, start: int, share: double>>")
-    return rows.select("row", "key", "n_words").join(found, "row", "left").select(
-        F.col("key").alias(key), "n_words", F.coalesce("found", none).alias("found"))
+    indexed = sorted({postings[0][1] for postings in index.values()})
+    places = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(indexed), i)))
+    found = F.concat(none, *[_find(notices[i], i, postings, F.col("words"), F.col("places")) for i, postings in index.items()])
+    return rows.withColumn("places", places).select(
+        F.col("key").alias(key), "n_words", F.when(F.size("places") > 0, found).otherwise(none).alias("found"))

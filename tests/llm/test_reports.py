@@ -87,6 +87,14 @@ def test_short_license_wordings(spark):
     assert found == dict(enumerate(texts.values()))
 
 
+def test_license_words_repeated_in_a_long_text(spark):
+    texts = ["license " * 200_000 + "under the MIT license", "under the mit license " * 50_000, "gnu general public " * 50_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.found for r in license_scan.scan_licenses(docs).collect()}
+    assert [(x.label, x.start) for x in found[0]] == [("mit", 200_000)] and found[2] == []
+    assert sorted(x.start for x in found[1]) == list(range(0, 200_000, 4))
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = jobs.toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
