@@ -11,19 +11,15 @@ from ..session import fresh_dir
 from ..sources import landing, storage
 from . import season
 
+STORE_SCHEMA = "feed string, gameweek int, manager_id bigint, response_id bigint, fetched_at timestamp, body string"
 STORE_COLUMNS = ["feed", "gameweek", "manager_id", "response_id", "fetched_at", "body"]
-# Picks keys are spread over this many manager shards per gameweek, so a batch
-# rewrites only the shards of the managers it carries.
-STORE_SHARDS = 8
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current reply of each request, or None before the first merge."""
     if not storage.path_exists(spark, path):
         return None
-    stored = spark.read.parquet(path)
-    return stored.select(F.col("feed").cast("string"), F.col("gameweek").cast("int"),
-                         F.col("manager_id").cast("bigint"), F.col("response_id").cast("bigint"),
-                         "fetched_at", "body")
+    return storage.read_latest(spark, path, STORE_SCHEMA, landing.REQUEST_KEY).select(*STORE_COLUMNS)
 
 
 def merge_replies(spark: SparkSession, path: str, replies: DataFrame, feed: str) -> None:
@@ -32,13 +28,9 @@ def merge_replies(spark: SparkSession, path: str, replies: DataFrame, feed: str)
     The store holds, per request key, the usable reply with the latest
     fetch order.  A key's row is replaced only by a later reply, so merging
     batches in any order, or the same batch twice, gives the same store.
-    Only the (feed, gameweek, manager shard) partitions the batch touches are
-    rewritten.
     """
     batch = current_responses_of(with_reason(replies, feed)).select(*STORE_COLUMNS)
-    shard = F.coalesce(F.pmod(F.xxhash64("manager_id"), F.lit(STORE_SHARDS)), F.lit(0)).cast("int")
-    batch = batch.withColumn("shard", F.when(F.col("manager_id").isNull(), F.lit(0)).otherwise(shard))
-    storage.merge_latest(batch, path, ["feed", "gameweek", "manager_id"], ["feed", "gameweek", "shard"])
+    storage.merge_latest(batch, path, landing.REQUEST_KEY, ["feed", "gameweek"])
 
 
 def current_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ COLUMN_LOG = "gameweek INT, columns ARRAY<STRUCT<name: STRING, type: STRING>>, l
 SOURCE_LOG = "gameweek INT, fingerprint STRING, logged_at TIMESTAMP"
 # Column metadata of statistics that no reply of the run gives a value.
 ALWAYS_NULL = "always_null"
+# Which of two replies to a request is the later one.
+FETCH_ORDER = ("fetched_at", "response_id")
 
 
 def dataset_path(root: str, season: str | int, name: str) -> str:
@@ -354,33 +356,33 @@ def read_typed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def merge_latest(rows: DataFrame, path: str, keys: list[str], partition_by: list[str],
-                 order: list[str] | None = None) -> None:
-    """Upsert ``rows`` into a stored table, keeping per key the greatest ``order``.
-
-    Only partitions that ``rows`` touch are read and rewritten.  The merged
-    rows are checkpointed in the shared folder before the overwrite, so the
-    write never reads the files it replaces.  Because the greatest order
-    wins, merging batches in any order, or the same batch again, gives the
-    same table.
+                 order: tuple[str, ...] = FETCH_ORDER) -> None:
+    """Upsert ``rows`` into a stored table, of which ``read_latest`` reads the greatest ``order`` per key.
+
+    Only rows later than the stored ones are written, and as new files: nothing
+    stored is rewritten, so a merge that breaks off loses nothing and can be run
+    again.  Merging batches in any order, or the same batch again, gives the same
+    table.  Versions that were replaced stay stored.
     """
     from ..operators.validation import latest_per_key
-    from ..session import shared_dir
-
-    spark = rows.sparkSession
-    order = order or ["fetched_at", "response_id"]
-    if path_exists(spark, path):
-        existing = read_typed(spark, path, rows)
-        touched = F.broadcast(rows.select(*[F.col(c).alias(f"__{c}") for c in partition_by]).distinct())
-        same = None
-        for c in partition_by:
-            cond = existing[c].eqNullSafe(touched[f"__{c}"])
-            same = cond if same is None else same & cond
-        rows = existing.join(touched, same, "left_semi").unionByName(rows)
-    merged = latest_per_key(rows, keys, F.struct(*order))
-    shared_dir(spark)
-    frozen = merged.checkpoint(eager=True)
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+
+    latest = latest_per_key(rows, keys, F.struct(*order))
+    if path_exists(rows.sparkSession, path):
+        held = read_typed(rows.sparkSession, path, rows).select(*[F.col(c).alias(f"__{c}") for c in dict.fromkeys([*keys, *order])])
+        as_late = F.struct(*[F.col(f"__{c}").alias(c) for c in order]) >= F.struct(*order)
+        for key in keys:
+            as_late &= F.col(key).eqNullSafe(F.col(f"__{key}"))
+        latest = latest.join(held, as_late, "left_anti")
+    latest.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType | str, keys: list[str],
+                order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
+    """The rows of a table kept by ``merge_latest``: one for each key."""
+    from ..operators.validation import latest_per_key
+
+    versions = spark.read.schema(schema).parquet(path)
+    return latest_per_key(versions, keys, F.struct(*order)).select(*versions.columns)
 
 
 def row_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:

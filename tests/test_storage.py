@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,16 +108,16 @@ def test_current_reply_store_is_order_independent(spark, sf_small, root):
     assert a.count() == a.select("gameweek", "manager_id").distinct().count()
 
 
-def test_first_batch_without_rows_leaves_a_readable_store(spark, tmp_path):
-    from matchday.sources.storage import merge_latest
-
-    # Made-up replies: an empty first batch, then one row.
-    rows = spark.createDataFrame([(1, 7, 2, 5)], "id long, gameweek int, response_id long, fetched_at long")
-    path = f"{tmp_path}/points"
-    merge_latest(rows.limit(0), path, ["id"], ["gameweek"])
-    merge_latest(rows, path, ["id"], ["gameweek"])
-    merge_latest(rows, path, ["id"], ["gameweek"])
-    assert spark.read.parquet(path).count() == 1
+def test_merges_only_append_later_rows(spark, tmp_path):
+    # Made-up replies: an empty first batch, one row twice, a later one, then an older one and a key with nulls.
+    schema, path = "id long, gameweek int, response_id long, fetched_at long", f"{tmp_path}/points"
+    for batch in ([], [(1, 7, 2, 5)], [(1, 7, 2, 5)], [(1, 7, 3, 5)], [(1, 7, 9, 4), (None, None, 1, 1)]):
+        before = {f: f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}
+        storage.merge_latest(spark.createDataFrame(batch, schema), path, ["id", "gameweek"], ["gameweek"])
+        assert before.items() <= {f: f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}.items()
+    assert spark.read.parquet(path).count() == 3
+    latest = storage.read_latest(spark, path, schema, ["id", "gameweek"])
+    assert {tuple(r) for r in latest.select("id", "gameweek", "response_id", "fetched_at").collect()} == {(1, 7, 3, 5), (None, None, 1, 1)}
 
 
 def _week(spark, gameweek, goals, **more):
