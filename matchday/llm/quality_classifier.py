@@ -47,7 +47,7 @@ def features(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray,
     for length in RUN_LENGTHS:
         codes = np.zeros(max(0, len(data) - length + 1), np.uint64)
         for i in range(length):
-            codes = (codes << np.uint64(8)) | data[i:len(data) - length + 1 + i]
+            codes = (codes << np.uint64(8)) | data[i:i + len(codes)]
         # Runs stay within their text.
         inside = np.ones(len(codes), bool)
         for i in range(1, length):

@@ -34,3 +34,9 @@ def test_without_labels_and_in_any_batch():
     weights = fit(texts, np.array([1, 0, 1, 1, 0] * 3)).weights()
     alone = [score(weights, pa.array([t]))[0] for t in texts]
     assert np.allclose(alone, score(weights, pa.array(texts)))
+
+
+def test_texts_shorter_than_a_run_of_characters():
+    texts = ["x" * n for n in range(8)]
+    weights = fit(texts, np.array([0, 1] * 4)).weights()
+    assert np.allclose([score(weights, pa.array([t]))[0] for t in texts], score(weights, pa.array(texts)))
