@@ -40,3 +40,11 @@ def test_texts_shorter_than_a_run_of_characters():
     texts = ["x" * n for n in range(8)]
     weights = fit(texts, np.array([0, 1] * 4)).weights()
     assert np.allclose([score(weights, pa.array([t]))[0] for t in texts], score(weights, pa.array(texts)))
+
+
+def test_report_scores_very_short_documents(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "abc" if i % 3 else "ünï") for i in range(1, 13)], "doc_id long, text string")
+    docs.repartition(12).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    rows = jobs.quality_scores(spark, str(tmp_path)).collect()
+    assert len(rows) == 12 and all(0 <= r.score <= 1 for r in rows)
