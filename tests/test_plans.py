@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from matchday.operators import decode
@@ -45,3 +46,9 @@ def test_current_reply_selection_combines_before_the_shuffle(spark, sf_small):
     # The printed plan lists the final aggregate first, then the exchange,
     # then the partial aggregate that runs before it on every task.
     assert partial != -1 and final_exchange != -1 and partial > final_exchange
+
+
+def test_ownership_groups_no_picks_by_squad(spark, sf_small):
+    for job in (squads.player_ownership,):
+        plan = _plan(job(spark, sf_small))
+        assert not re.search(r"Aggregate\(keys?=\[manager_id#\d+L?, gameweek#\d+, id#", plan), job.__name__
