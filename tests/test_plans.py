@@ -49,6 +49,6 @@ def test_current_reply_selection_combines_before_the_shuffle(spark, sf_small):
 
 
 def test_ownership_groups_no_picks_by_squad(spark, sf_small):
-    for job in (squads.player_ownership,):
+    for job in (squads.player_ownership, squads.differential_picks):
         plan = _plan(job(spark, sf_small))
         assert not re.search(r"Aggregate\(keys?=\[manager_id#\d+L?, gameweek#\d+, id#", plan), job.__name__
