@@ -52,3 +52,11 @@ def test_ownership_groups_no_picks_by_squad(spark, sf_small):
     for job in (squads.player_ownership, squads.differential_picks):
         plan = _plan(job(spark, sf_small))
         assert not re.search(r"Aggregate\(keys?=\[manager_id#\d+L?, gameweek#\d+, id#", plan), job.__name__
+
+
+def test_pairs_are_made_within_a_squad(spark, sf_small, monkeypatch):
+    plans, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or checkpoint(df, eager))
+    squads.player_pair_coownership(spark, sf_small)
+    assert len(plans) > 1 and not any("Join [manager_id" in plan for plan in plans)
