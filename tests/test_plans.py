@@ -6,7 +6,7 @@ import re
 import tempfile
 
 from matchday.operators import decode
-from matchday.plans import season, squads
+from matchday.plans import models, season, squads
 from matchday.sources import storage
 
 
@@ -60,3 +60,8 @@ def test_pairs_are_made_within_a_squad(spark, sf_small, monkeypatch):
     monkeypatch.setattr(kind, "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or checkpoint(df, eager))
     squads.player_pair_coownership(spark, sf_small)
     assert len(plans) > 1 and not any("Join [manager_id" in plan for plan in plans)
+
+
+def test_learned_results_do_not_read_the_squads_again(spark, sf_small):
+    for job in (models.price_rise_model,):
+        assert "pick_responses" not in _plan(job(spark, sf_small)), job.__name__
