@@ -63,5 +63,5 @@ def test_pairs_are_made_within_a_squad(spark, sf_small, monkeypatch):
 
 
 def test_learned_results_do_not_read_the_squads_again(spark, sf_small):
-    for job in (models.price_rise_model,):
+    for job in (models.price_rise_model, models.manager_style_clusters):
         assert "pick_responses" not in _plan(job(spark, sf_small)), job.__name__
