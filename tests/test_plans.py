@@ -65,3 +65,11 @@ def test_pairs_are_made_within_a_squad(spark, sf_small, monkeypatch):
 def test_learned_results_do_not_read_the_squads_again(spark, sf_small):
     for job in (models.price_rise_model, models.manager_style_clusters):
         assert "pick_responses" not in _plan(job(spark, sf_small)), job.__name__
+
+
+def test_partitions_are_written_without_sorting_wide_rows(spark, tmp_path):
+    with storage.unsorted_partitions(spark):
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "64"
+        spark.range(100).selectExpr("id", "id % 7 gameweek").write.partitionBy("gameweek").parquet(f"{tmp_path}/rows")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 100
