@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_shape import with_reason
-from ..operators.validation import current_responses_of
 from ..session import fresh_dir
 from ..sources import landing, storage
 from . import season
@@ -29,7 +28,7 @@ def merge_replies(spark: SparkSession, path: str, replies: DataFrame, feed: str)
     fetch order.  A key's row is replaced only by a later reply, so merging
     batches in any order, or the same batch twice, gives the same store.
     """
-    batch = current_responses_of(with_reason(replies, feed)).select(*STORE_COLUMNS)
+    batch = with_reason(replies, feed).where("usable").select(*STORE_COLUMNS)
     storage.merge_latest(batch, path, landing.REQUEST_KEY, ["feed", "gameweek"])
 
 

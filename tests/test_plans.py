@@ -73,3 +73,11 @@ def test_partitions_are_written_without_sorting_wide_rows(spark, tmp_path):
         spark.range(100).selectExpr("id", "id % 7 gameweek").write.partitionBy("gameweek").parquet(f"{tmp_path}/rows")
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 100
+
+
+def test_merging_replies_needs_no_join(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(1, 7, 2, 5, "made up")], "id long, gameweek int, response_id long, fetched_at long, body string")
+    monkeypatch.setattr(type(rows), "join", None)
+    for _ in range(2):
+        storage.merge_latest(rows, f"{tmp_path}/rows", ["id", "gameweek"], ["gameweek"])
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 1
