@@ -2,7 +2,9 @@
 
 import random
 
-from matchday.llm.passage_dedup import cut_repeated_passages
+from pyspark.sql import functions as F
+
+from matchday.llm.passage_dedup import cut_repeated_passages, shared_pieces
 
 
 def expected(rows, length):
@@ -28,5 +30,18 @@ def test_same_as_direct_version(spark, odd_documents):
     for length in (20, 50):
         got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in cut_repeated_passages(docs, length=length).collect()}
         assert got == expected(rows, length)
+    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in cut_repeated_passages(docs, frequent=1).collect()}
+    assert got == expected(rows, 50)
     assert cut_repeated_passages(odd_documents).count() == odd_documents.count()
     assert cut_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_repeated_text_travels_in_pieces(spark):
+    rng = random.Random(3)
+    copied, own = ("".join(rng.choices("abcdefgh ", k=20_000)) for _ in range(2))
+    rows = spark.createDataFrame([(1, 1, copied), (2, 2, copied), (3, 3, own)], "place long, row long, text string")
+    pieces = shared_pieces(rows, 50)
+    assert pieces.where("place = 3").count() == 0
+    passages = pieces.where("place < 3").agg(F.sum(F.octet_length("piece") - 49)).first()[0]
+    assert passages == 2 * (20_000 - 49)
+    assert pieces.count() < passages / 8
