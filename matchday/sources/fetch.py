@@ -15,8 +15,11 @@ replies that an earlier run saved.
 
 from __future__ import annotations
 
+import http.client
+import threading
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
@@ -32,6 +35,8 @@ from .landing import FEED_TABLES, append_rows, last_response_id
 
 DEFAULT_BASE_URL = "https://fantasy-feed.invalid/api"
 PLAN_COLUMNS = ["feed", "gameweek", "manager_id", "url"]
+HEADERS = {"User-Agent": "matchday-fetch/1"}
+REDIRECTS = (301, 302, 303, 307, 308)
 
 Transport = Callable[[str, float], tuple]
 Api = Callable[[DataFrame], DataFrame]
@@ -73,9 +78,56 @@ def request_plan(spark: SparkSession, tracked: DataFrame, gameweeks: list[int] |
     return boot.unionByName(live).unionByName(fixtures).unionByName(picks)
 
 
+_kept = threading.local()
+
+
+def _connection(parts: urllib.parse.SplitResult, timeout: float) -> http.client.HTTPConnection | None:
+    """This thread's connection to a host, made once; None for other schemes and behind a proxy."""
+    connections = _kept.__dict__.setdefault("connections", {})
+    key = parts.scheme, parts.netloc, timeout
+    if key not in connections:
+        kind = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}.get(parts.scheme)
+        proxied = parts.scheme in urllib.request.getproxies() and not urllib.request.proxy_bypass(parts.netloc)
+        connections[key] = kind(parts.netloc, timeout=timeout) if kind and parts.netloc and not proxied else None
+    return connections[key]
+
+
+def _get(connection: http.client.HTTPConnection, path: str) -> tuple[int, bytes]:
+    """Status and body; a connection that the host closed since the last request is opened again."""
+    reused = connection.sock is not None
+    try:
+        try:
+            if not reused:
+                connection.connect()
+            connection.request("GET", path, headers=HEADERS)
+        except OSError as err:
+            raise urllib.error.URLError(err) from err
+        reply = connection.getresponse()
+        return reply.status, reply.read()
+    except (OSError, ValueError, http.client.HTTPException) as err:
+        connection.close()
+        if reused and not isinstance(getattr(err, "reason", err), TimeoutError):
+            return _get(connection, path)
+        raise
+
+
 def http_transport(url: str, timeout: float) -> tuple:
-    """GET ``url``: (status, body text, error).  HTTP errors keep their status and body."""
-    request = urllib.request.Request(url, headers={"User-Agent": "matchday-fetch/1"})
+    """GET ``url``: (status, body text, error).  HTTP errors keep their status and body.
+
+    The connection to a host stays open for the next request, so a task does not
+    connect again for each URL.  ``urllib`` follows redirects and serves proxies and
+    other schemes.
+    """
+    parts = urllib.parse.urlsplit(url)
+    connection = _connection(parts, timeout)
+    if connection:
+        try:
+            status, body = _get(connection, (parts.path or "/") + (f"?{parts.query}" if parts.query else ""))
+        except (OSError, ValueError) as err:
+            return None, None, f"{type(err).__name__}: {err}"
+        if status not in REDIRECTS:
+            return status, body.decode("utf-8", "replace"), None
+    request = urllib.request.Request(url, headers=HEADERS)
     try:
         with urllib.request.urlopen(request, timeout=timeout) as reply:
             return getattr(reply, "status", 200) or 200, reply.read().decode("utf-8", "replace"), None
@@ -92,8 +144,9 @@ def _fetch_batches(transport: Transport, timeout: float, seconds_apart: float):
         for batch in batches:
             rows = []
             for rec in batch.itertuples(index=False):
-                time.sleep(max(0.0, free_at - time.monotonic()))
-                free_at = time.monotonic() + seconds_apart
+                if seconds_apart:     # even a sleep of no length costs as much as a name lookup
+                    time.sleep(max(0.0, free_at - time.monotonic()))
+                    free_at = time.monotonic() + seconds_apart
                 fetched = datetime.now(timezone.utc).replace(tzinfo=None)
                 status, body, error = transport(rec.url, timeout)
                 rows.append((rec.feed, rec.gameweek, rec.manager_id, rec.url, fetched,

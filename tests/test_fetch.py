@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import os
+import socket
 import tempfile
 
 from pyspark.sql import functions as F
@@ -47,3 +49,45 @@ def test_plan_matches_reference_sql(spark, sf_small):
     from matchday.plans import fetching_sql
     assert_same(fetching.fetch_request_plan(spark, sf_small), sf_small,
                 fetching_sql.FETCH_REQUEST_PLAN_SQL)
+
+
+class _CannedHost:
+    """Stands in for a socket: each request gets the next reply, made up for the test; an empty one is a closed connection."""
+
+    def __init__(self, replies):
+        self.replies, self.asked = replies, []
+
+    def sendall(self, data):
+        self.asked.append(data.split(b" ")[1].decode())
+
+    def makefile(self, mode):
+        return io.BytesIO(self.replies.pop(0))
+
+    def setsockopt(self, *option):
+        pass
+
+    close = setsockopt
+
+
+def _canned(status, body, more=""):
+    return f"HTTP/1.1 {status} X\r\nContent-Length: {len(body)}\r\n{more}\r\n{body}".encode()
+
+
+def test_requests_share_a_connection(monkeypatch):
+    # Made-up replies of two connections: the host closes the first one after three requests.
+    hosts = [_CannedHost([_canned(200, "{}"), _canned(404, "none"), _canned(200, "[]"), b""]), _CannedHost([_canned(200, "4")])]
+    opened = []
+    monkeypatch.setattr(socket, "create_connection", lambda *a, **k: opened.append(hosts[len(opened)]) or opened[-1])
+    got = [fetch.http_transport(f"http://shared.invalid/a?n={n}", 5.0) for n in range(4)]
+    assert got == [(200, "{}", None), (404, "none", None), (200, "[]", None), (200, "4", None)]
+    assert [h.asked for h in opened] == [["/a?n=0", "/a?n=1", "/a?n=2", "/a?n=3"], ["/a?n=3"]]
+
+
+def test_redirects_are_followed_and_failures_reported(monkeypatch):
+    # Made-up replies: urllib asks again, and then where it is sent.
+    moved = _canned(302, "", "Location: /new\r\n")
+    hosts = iter([_CannedHost([moved]), _CannedHost([moved]), _CannedHost([_canned(200, "here")]), _CannedHost([b""])])
+    monkeypatch.setattr(socket, "create_connection", lambda *a, **k: next(hosts))
+    assert fetch.http_transport("http://moved.invalid/old", 5.0) == (200, "here", None)
+    status, body, error = fetch.http_transport("http://gone.invalid/", 5.0)
+    assert (status, body) == (None, None) and error.startswith("RemoteDisconnected")
